@@ -330,7 +330,16 @@ def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return kept_edges(spark, tables_dir), clean_users(spark, tables_dir).select("from_user").distinct()
+    """Kept edges (ends only) and distinct clean names, each materialised once in the checkpoint folder.
+
+    Iterative algorithms read both many times; materialising them keeps the
+    cleaning and resolution joins from being recomputed in every round.
+    """
+    from graphload.operators.algorithms import materialise
+
+    kept = materialise(kept_edges(spark, tables_dir).select("from_user", "to_user"))
+    names = materialise(clean_users(spark, tables_dir).select("from_user").distinct())
+    return kept, names
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:

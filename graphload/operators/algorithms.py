@@ -23,6 +23,11 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """An input that an iterative algorithm reads many times, written once to the checkpoint folder."""
+    return _cut(df)
+
+
 def simple_pairs(kept: DataFrame) -> DataFrame:
     """Undirected simple graph: distinct pairs (a < b) joined by a kept edge either way."""
     return (
@@ -177,7 +182,12 @@ def strongly_connected_components(kept: DataFrame, names: DataFrame) -> DataFram
 
 
 def pagerank(
-    kept: DataFrame, names: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 1000
+    kept: DataFrame,
+    names: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-9,
+    max_rounds: int = 1000,
+    cut_every: int = 10,
 ) -> DataFrame:
     """PageRank over kept edges (each edge row counts), with dangling mass spread evenly.
 
@@ -185,39 +195,66 @@ def pagerank(
     + sum over users u without out-edges of rank(u)/N) by power iteration
     until the L1 change of a round is below ``tol``. Parallel edges are
     folded into weights first, so each round joins distinct pairs only.
+
+    One Spark job per round: the aggregate that measures the round's change
+    also materialises the (cached) ranks and returns the dangling mass that
+    the next round needs. Every ``cut_every`` rounds the ranks go to a
+    reliable checkpoint, so lineage stays short and a lost executor costs at
+    most that many rounds.
     """
-    vertices = _cut(names.select(F.col("from_user").alias("v")).distinct())
+    out = kept.groupBy(F.col("from_user").alias("src")).agg(F.count(F.lit(1)).alias("out"))
+    vertices = _cut(
+        names.select(F.col("from_user").alias("v"))
+        .distinct()
+        .join(out.select(F.col("src").alias("v"), F.lit(False).alias("sink")), "v", "left")
+        .select("v", F.coalesce(F.col("sink"), F.lit(True)).alias("sink"))
+    )
     n = vertices.count()
     if n == 0:
         return vertices.select(F.col("v").alias("from_user"), F.lit(0.0).alias("rank"))
-    out = kept.groupBy(F.col("from_user").alias("src")).agg(F.count(F.lit(1)).alias("out"))
-    weights = _cut(
+    # Static part of a round: every weighted pair u->v, plus one row v->v per
+    # vertex that carries the vertex's own previous rank and sink flag.
+    pairs = (
         kept.groupBy(F.col("from_user").alias("src"), F.col("to_user").alias("dst"))
         .agg(F.count(F.lit(1)).alias("n"))
         .join(out, "src")
-        .select("src", "dst", (F.col("n") / F.col("out")).alias("w"))
+        .select("src", "dst", (F.col("n") / F.col("out")).alias("w"), F.lit(False).alias("own"),
+                F.lit(None).cast("boolean").alias("sink"))
     )
-    sinks = _cut(vertices.join(out.select(F.col("src").alias("v")), "v", "left_anti"))
-    ranks = _cut(vertices.select("v", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_rounds):
-        dangling = ranks.join(sinks, "v", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        flow = (
-            weights.join(ranks.select(F.col("v").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.sum(F.col("rank") * F.col("w")).alias("flow"))
+    selves = vertices.select(F.col("v").alias("src"), F.col("v").alias("dst"), F.lit(0.0).alias("w"),
+                             F.lit(True).alias("own"), "sink")
+    steps = _cut(pairs.unionByName(selves))
+    ranks = vertices.select("v", F.lit(1.0 / n).alias("rank"))
+    dangling = vertices.where("sink").count() / n
+    base = (1.0 - damping) / n
+    previous = None
+    for round_no in range(1, max_rounds + 1):
+        # The previous ranks feed exactly one join, so the plan grows by one
+        # join per round (and is cut every few rounds), never doubling.
+        moved = steps.join(ranks.select(F.col("v").alias("src"), "rank"), "src")
+        gathered = moved.groupBy(F.col("dst").alias("v")).agg(
+            F.sum(F.when(~F.col("own"), F.col("rank") * F.col("w")).otherwise(0.0)).alias("flow"),
+            F.max(F.when(F.col("own"), F.col("sink"))).alias("sink"),
+            F.max(F.when(F.col("own"), F.col("rank"))).alias("prev"),
         )
-        base = (1.0 - damping) / n
-        nxt = ranks.join(flow, "v", "left").select(
+        spread = damping * dangling / n
+        nxt = gathered.select(
             "v",
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("flow"), F.lit(0.0)) + dangling / F.lit(float(n)))).alias(
-                "rank"
-            ),
-            F.col("rank").alias("prev"),
+            "sink",
+            (F.lit(base + spread) + F.lit(damping) * F.col("flow")).alias("rank"),
+            "prev",
         )
-        nxt = _cut(nxt)
-        change = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).collect()[0][0]
+        nxt = _cut(nxt) if round_no % cut_every == 0 else nxt.persist()
+        stats = nxt.agg(
+            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("change"),
+            F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+        ).collect()[0]
+        if previous is not None:
+            previous.unpersist()
+        previous = nxt
         ranks = nxt.select("v", "rank")
-        if change < tol:
+        dangling = stats["dangling"]
+        if stats["change"] < tol:
             break
     else:
         raise RuntimeError(f"PageRank did not converge to {tol} within {max_rounds} rounds")
