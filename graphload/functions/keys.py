@@ -1,6 +1,6 @@
 """The 64-bit name key and the vertex id digest.
 
-The name key is the string hash the original load used to look users up:
+The name key is the 64-bit string hash that hash-keyed lookups of users use:
 start at 1125899906842597 and, for each UTF-16 code unit u of the name,
 set h = 31 * h + u, wrapping as a signed 64-bit integer. Different names can
 share a key (for example 'Aa' and 'BB'), which is why the load matches by
@@ -68,7 +68,7 @@ def name_key(col: Column | str) -> Column:
 
 
 def name_key_py(name: str) -> int:
-    """Reference implementation of the key for one name, in plain Python."""
+    """The key of one name, folded in plain Python (used to check the vectorised version)."""
     h = KEY_SEED
     data = name.encode("utf-16-le")
     for i in range(0, len(data), 2):

@@ -177,7 +177,7 @@ def load_graph(spark: SparkSession, tables_dir: str, target: str | None = None)
 
 
 def load_graph_by_key(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Whole load with the original name-key matching; one row of stored counts."""
+    """Whole load with name-key matching; one row of stored counts."""
     target = target or job_target(spark, "load_graph_by_key", tables_dir)
     return load_plan.load_graph(
         spark, table_source(tables_dir, USERS), table_source(tables_dir, INTERACTIONS), target, match=edge_ops.KEY

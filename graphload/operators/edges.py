@@ -1,7 +1,7 @@
 """Endpoint resolution: which interactions connect two known users.
 
 Edges are matched to users with equi-joins on the exact name (the default) or
-on the 64-bit name key (the original lookup, which can attach an edge to a
+on the 64-bit name key (a hash lookup, which can attach an edge to a
 different name that shares the key). The lookup side holds one row per name
 or key, so a join never multiplies edges, and it grows with the users: no
 broadcast hint is given, and adaptive execution picks a broadcast or a

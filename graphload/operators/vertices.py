@@ -139,7 +139,7 @@ def vertex_index(vertices: DataFrame) -> DataFrame:
 
 
 def vertex_index_by_key(vertices: DataFrame) -> DataFrame:
-    """One row per name key: the key's winning vertex, as the original key lookup kept it.
+    """One row per name key: the key's winning vertex, as a hash-keyed lookup keeps it.
 
     Colliding names share one entry; the greatest row by (reg_time,
     from_user, os, dev_type, no_h2h, no_tl) wins, and the sentinel wins the

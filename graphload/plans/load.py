@@ -156,7 +156,7 @@ def load_graph(
     """Run the whole load into ``target``; returns one row: vertices, edges, skipped.
 
     ``match`` is 'name' (exact names, the default) or 'key' (the 64-bit name
-    key of the original load). ``cluster`` lays each sender's edges out
+    key, kept for compatibility with hash-keyed lookups). ``cluster`` lays each sender's edges out
     contiguously in the edge files. ``resume`` keeps phases that an earlier
     run over the same inputs finished, and redoes the others.
     """

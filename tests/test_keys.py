@@ -18,7 +18,7 @@ VECTORS = {
 }
 
 
-def test_python_reference_matches_vectors():
+def test_plain_fold_matches_vectors():
     for name, key in VECTORS.items():
         assert name_key_py(name) == key
     assert SENTINEL_KEY == VECTORS["dummy"]
