@@ -223,8 +223,12 @@ def pagerank(
     )
     selves = vertices.select(F.col("v").alias("src"), F.col("v").alias("dst"), F.lit(0.0).alias("w"),
                              F.lit(True).alias("own"), "sink")
-    steps = _cut(pairs.unionByName(selves))
-    ranks = vertices.select("v", F.lit(1.0 / n).alias("rank"))
+    # Partitioned by source the way the rank aggregate is partitioned by
+    # vertex, so the per-round join reads both sides in place and only the
+    # partially aggregated contributions are shuffled.
+    parts = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    steps = _cut(pairs.unionByName(selves).repartition(parts, "src"))
+    ranks = vertices.select("v", F.lit(1.0 / n).alias("rank")).repartition(parts, "v")
     dangling = vertices.where("sink").count() / n
     base = (1.0 - damping) / n
     previous = None
