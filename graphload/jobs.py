@@ -311,7 +311,7 @@ def reciprocal_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edge_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
     from graphload.operators.degrees import edge_triplets as triplets
 
-    return triplets(kept_edges(spark, tables_dir), graph_vertices(spark, tables_dir))
+    return triplets(kept_edges(spark, tables_dir), clean_users(spark, tables_dir))
 
 
 def approx_distinct_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:

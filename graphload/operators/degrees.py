@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from graphload.operators.vertices import vertex_index
+from graphload.operators.vertices import latest_per_name
 
 
 def user_names(users: DataFrame) -> DataFrame:
@@ -95,9 +95,14 @@ def reciprocal_pairs(kept: DataFrame) -> DataFrame:
     return counted.where((F.col("edges_ab") > 0) & (F.col("edges_ba") > 0))
 
 
-def edge_triplets(kept: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Kept edges with os, dev_type and reg_time of the vertex each end resolves to."""
-    index = vertex_index(vertices).select("from_user", "os", "dev_type", "reg_time")
+def edge_triplets(kept: DataFrame, users: DataFrame) -> DataFrame:
+    """Kept edges with os, dev_type and reg_time of the vertex each end resolves to.
+
+    The vertex a name resolves to is its latest registration, so the winner is
+    taken straight from the clean users (the same row the vertex index picks),
+    without building vertex ids or keys.
+    """
+    index = latest_per_name(users).select("from_user", "os", "dev_type", "reg_time")
     src = index.select(
         F.col("from_user").alias("_s"),
         F.col("os").alias("src_os"),

@@ -41,7 +41,7 @@ def skip_reason(src_reserved: Column, dst_reserved: Column, src_known: Column, d
     )
 
 
-def _lookup(edges: DataFrame, table: DataFrame, on: str, prefix: str) -> DataFrame:
+def lookup_end(edges: DataFrame, table: DataFrame, on: str, prefix: str) -> DataFrame:
     """Left-join one end of every edge to a lookup table keyed by ``_lookup``; adds prefixed columns."""
     renamed = table.select(
         F.col("_lookup").alias(f"_{prefix}_lookup"),
@@ -57,7 +57,7 @@ def known_names(users: DataFrame) -> DataFrame:
 
 def flag_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
     """Edges (all their columns) with src_known and dst_known, from two left joins against the known names."""
-    flagged = _lookup(_lookup(edges, names, "from_user", "src"), names, "to_user", "dst")
+    flagged = lookup_end(lookup_end(edges, names, "from_user", "src"), names, "to_user", "dst")
     return flagged.select(
         *edges.columns,
         F.coalesce(F.col("src_known"), F.lit(False)).alias("src_known"),
@@ -103,7 +103,7 @@ def resolve_endpoints(edges: DataFrame, index: DataFrame) -> DataFrame:
     """
     table = index.select(F.col("from_user").alias("_lookup"), "vertex_id")
     fallback = index.where(F.col("from_user") == SENTINEL_NAME).select("vertex_id").scalar()
-    resolved = _lookup(_lookup(edges, table, "from_user", "src"), table, "to_user", "dst")
+    resolved = lookup_end(lookup_end(edges, table, "from_user", "src"), table, "to_user", "dst")
     src_hit = F.col("src_vertex_id").isNotNull()
     dst_hit = F.col("dst_vertex_id").isNotNull()
     return resolved.select(
@@ -144,7 +144,7 @@ def resolve_endpoints_by_key(edges: DataFrame, key_index: DataFrame, resolution:
     fallback = key_index.where(F.col("vertex_key") == F.lit(SENTINEL_KEY))
     fallback_id = fallback.select("vertex_id").scalar()
     fallback_name = fallback.select("from_user").scalar()
-    resolved = _lookup(_lookup(edges, table, "from_user", "src"), table, "to_user", "dst")
+    resolved = lookup_end(lookup_end(edges, table, "from_user", "src"), table, "to_user", "dst")
     return resolved.select(
         *EDGE_COLUMNS,
         F.coalesce(F.col("src_hit_id"), fallback_id).alias("src"),

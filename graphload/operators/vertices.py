@@ -20,15 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from graphload.functions.keys import name_key, row_digest
-from graphload.schema import (
-    SENTINEL_NAME,
-    SENTINEL_ROW,
-    SENTINEL_VERTEX_ID,
-    USER_COLUMNS,
-    VERTEX_COLUMNS,
-)
-from graphload.functions.keys import SENTINEL_KEY
+from graphload.functions.keys import SENTINEL_KEY, name_key, row_digest
+from graphload.schema import SENTINEL_ROW, SENTINEL_VERTEX_ID, USER_COLUMNS
 
 # Copies of one row are expanded in chunks of this many, so no single array
 # grows with the number of repeats.
@@ -163,14 +156,11 @@ def vertex_index_by_key(vertices: DataFrame) -> DataFrame:
 def latest_per_name(users: DataFrame) -> DataFrame:
     """One clean user row per name, the greatest by reg_time, os, dev_type, no_h2h, no_tl."""
     best = F.max(F.struct(*[F.col(c) for c in WINNER_ORDER])).alias("w")
-    return users.groupBy("from_user").agg(best).select("from_user", *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER]).select(
-        *USER_COLUMNS
-    )
+    won = users.groupBy("from_user").agg(best)
+    return won.select("from_user", *[F.col(f"w.{c}").alias(c) for c in WINNER_ORDER]).select(*USER_COLUMNS)
 
 
 __all__ = [
-    "VERTEX_COLUMNS",
-    "SENTINEL_NAME",
     "add_sentinel_vertex",
     "assign_vertex_ids",
     "distinct_user_rows",

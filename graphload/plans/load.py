@@ -32,7 +32,7 @@ from graphload.operators.clean import edge_records, user_records
 from graphload.operators.edges import (
     KEY,
     NAME,
-    _lookup,
+    lookup_end,
     key_outcome,
     key_resolution,
     resolve_endpoints_by_key,
@@ -76,7 +76,7 @@ def resolve_for_load(edges: DataFrame, vertices: DataFrame, match: str = NAME) -
     """Clean edges with src, dst (NULL when unresolved) and outcome ('kept' or a skip reason)."""
     if match == NAME:
         index = vertex_index(vertices).select(F.col("from_user").alias("_lookup"), "vertex_id")
-        resolved = _lookup(_lookup(edges, index, "from_user", "src"), index, "to_user", "dst")
+        resolved = lookup_end(lookup_end(edges, index, "from_user", "src"), index, "to_user", "dst")
         src_hit = F.col("src_vertex_id").isNotNull()
         dst_hit = F.col("dst_vertex_id").isNotNull()
         reason = skip_reason(
