@@ -15,7 +15,8 @@ Order and consistency:
   completion mark, so it is rewritten whole).
 
 Kept and skipped edges come from one resolution of the edges; it is
-persisted once and feeds both writes, instead of joining the edges twice.
+persisted once (serialised to executor disks) and feeds both writes, instead
+of shuffling the whole edge table through the two lookups a second time.
 """
 
 from __future__ import annotations
@@ -188,7 +189,7 @@ def load_graph(
     if not edges_done:
         _write_state(spark, target, "edges", "pending")
         stored = read_table(spark, target, VERTEX_TABLE)
-        resolved = resolve_for_load(edges, stored, match).persist(StorageLevel.MEMORY_AND_DISK)
+        resolved = resolve_for_load(edges, stored, match).persist(StorageLevel.DISK_ONLY)
         try:
             write_edges(resolved.where(F.col("outcome") == "kept"), target, "overwrite", cluster=cluster)
             write_skipped(
