@@ -32,6 +32,28 @@ def test_edge_stream_restarts_without_loss_or_repeats(spark, workdir, raw_users,
     assert kept.count() + skipped.count() == clean.edge_records(arrived).count()
 
 
+def test_replayed_edge_batch_does_not_repeat_rows(spark, workdir, raw_users, raw_edges):
+    import os
+
+    users = clean.user_records(raw_users)
+    target = f"{workdir}/graph"
+    sinks.write_vertices(add_sentinel_vertex(vertex_rows(users)), target, "overwrite")
+    source = f"{workdir}/incoming"
+    raw_edges.repartition(2).write.parquet(source)
+    checkpoint = f"{workdir}/ck"
+    stream_edge_load(spark, source, target, checkpoint, files_per_batch=1)
+    # Stopped after the last batch was written but before it was committed:
+    # the restart runs that batch again under the same id.
+    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    kept = stream_edge_load(spark, source, target, checkpoint, files_per_batch=1)
+    expected = drop_dangling_edges(clean.edge_records(raw_edges), users)
+    assert rows(kept) == rows(expected)
+
+
 def test_user_stream_merges_late_rows_and_restarts(spark, workdir, raw_users):
     start = f"{workdir}/start"
     raw_users.write.parquet(start)
