@@ -226,8 +226,11 @@ def pagerank(
     # Partitioned by source the way the rank aggregate is partitioned by
     # vertex, so the per-round join reads both sides in place and only the
     # partially aggregated contributions are shuffled.
+    # It is cached rather than checkpointed because a checkpoint scan forgets
+    # its partitioning; a lost block is rebuilt from the materialised inputs.
     parts = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = _cut(pairs.unionByName(selves).repartition(parts, "src"))
+    steps = pairs.unionByName(selves).repartition(parts, "src").persist()
+    steps.count()
     ranks = vertices.select("v", F.lit(1.0 / n).alias("rank")).repartition(parts, "v")
     dangling = vertices.where("sink").count() / n
     base = (1.0 - damping) / n
@@ -235,7 +238,10 @@ def pagerank(
     for round_no in range(1, max_rounds + 1):
         # The previous ranks feed exactly one join, so the plan grows by one
         # join per round (and is cut every few rounds), never doubling.
-        moved = steps.join(ranks.select(F.col("v").alias("src"), "rank"), "src")
+        # The ranks grow with the vertices, so they are not broadcast: both
+        # sides are already hash-partitioned by vertex, and the join reads them
+        # in place.
+        moved = steps.join(ranks.select(F.col("v").alias("src"), "rank").hint("shuffle_hash"), "src")
         gathered = moved.groupBy(F.col("dst").alias("v")).agg(
             F.sum(F.when(~F.col("own"), F.col("rank") * F.col("w")).otherwise(0.0)).alias("flow"),
             F.max(F.when(F.col("own"), F.col("sink"))).alias("sink"),
@@ -261,7 +267,10 @@ def pagerank(
         if stats["change"] < tol:
             break
     else:
+        steps.unpersist()
         raise RuntimeError(f"PageRank did not converge to {tol} within {max_rounds} rounds")
+    ranks = _cut(ranks)
+    steps.unpersist()
     return ranks.select(F.col("v").alias("from_user"), F.col("rank").cast(T.DoubleType()).alias("rank"))
 
 
