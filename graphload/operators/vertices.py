@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from graphload.functions.keys import SENTINEL_KEY, name_key, row_digest
 from graphload.schema import SENTINEL_ROW, SENTINEL_VERTEX_ID, USER_COLUMNS
+from graphload.settings import checkpoint_dir
 
 # Copies of one row are expanded in chunks of this many, so no single array
 # grows with the number of repeats.
@@ -66,17 +66,101 @@ def vertex_rows(users: DataFrame) -> DataFrame:
     return copies.select(vertex_id(F.col("digest"), F.col("copy")).alias("vertex_id"), "vertex_key", *USER_COLUMNS)
 
 
-def assign_vertex_ids(users: DataFrame) -> DataFrame:
+def _running_counts(batches):
+    """Per partition, in the partition's sorted order: running count of copies within each key.
+
+    Rows arrive sorted by key and order columns; consecutive rows of one key
+    form a run, and a run may continue across Arrow batches of the same
+    partition. Emits the partition id, the row's position and the running count.
+    """
+    import numpy as np
+    from pyspark import TaskContext
+
+    pid = TaskContext.get().partitionId()
+    carry_key, carry, position = None, 0, 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        keys = pdf["vertex_key"].to_numpy()
+        copies = pdf["copies"].to_numpy()
+        starts = np.r_[True, keys[1:] != keys[:-1]]
+        group = np.cumsum(starts) - 1
+        running = np.cumsum(copies)
+        before_group = (running - copies)[starts]
+        local = running - before_group[group]
+        if carry_key is not None and keys[0] == carry_key:
+            local[group == 0] += carry
+        carry_key, carry = keys[-1], int(local[-1])
+        out = pdf.assign(pid=pid, pos=np.arange(position, position + len(pdf)), local_last=local)
+        position += len(pdf)
+        yield out
+
+
+def _boundary_offsets(summary: list) -> list:
+    """Copies of a partition's first key that lie in earlier partitions, for each partition.
+
+    Range partitioning keeps each key in a contiguous run of partitions, so
+    only the key at the start of a partition can continue from earlier ones.
+    """
+    offsets = []
+    run_key, run_total = None, 0
+    for row in sorted(summary, key=lambda r: r["pid"]):
+        offset = run_total if row["first_key"] == run_key else 0
+        if offset:
+            offsets.append((row["pid"], row["first_key"], offset))
+        if row["first_key"] == row["last_key"]:
+            run_key, run_total = row["last_key"], offset + row["last_total"]
+        else:
+            run_key, run_total = row["last_key"], row["last_total"]
+    return offsets
+
+
+def assign_vertex_ids(users: DataFrame, partitions: int | None = None) -> DataFrame:
     """Clean user rows with vertex_id, vertex_key and seq, their rank among rows sharing the key.
 
-    seq needs an ordered rank inside each key, so it runs a window over the
-    distinct rows of a key (repeats are already folded into a count there),
-    and numbers a repeated row's copies consecutively.
+    seq is an ordered rank inside each key, computed without gathering a key
+    into one task: the distinct rows (repeats folded into a count) are range
+    partitioned and sorted by (key, order), so a hot key spreads over several
+    partitions; each partition keeps a running count per key; and the copies
+    of a key that lie in earlier partitions are added as an offset. Only a
+    partition's first key can continue from earlier partitions, so the offset
+    table has at most one row per partition and is safe to broadcast.
     """
+    spark = users.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["vertex_key", *KEY_ORDER]
     rows = distinct_user_rows(users)
-    order = Window.partitionBy("vertex_key").orderBy(*KEY_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = rows.withColumn("_last", F.sum("copies").over(order))
-    numbered = expand_copies(ranked)
+    ranged = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    schema = T.StructType(
+        rows.schema.fields
+        + [
+            T.StructField("pid", T.IntegerType()),
+            T.StructField("pos", T.LongType()),
+            T.StructField("local_last", T.LongType()),
+        ]
+    )
+    counted = ranged.mapInPandas(_running_counts, schema)
+    checkpoint_dir(spark)
+    counted = counted.checkpoint(eager=True)
+    summary = (
+        counted.groupBy("pid")
+        .agg(
+            F.min_by("vertex_key", "pos").alias("first_key"),
+            F.max_by("vertex_key", "pos").alias("last_key"),
+            F.max_by("local_last", "pos").alias("last_total"),
+        )
+        .collect()
+    )
+    offsets = spark.createDataFrame(
+        _boundary_offsets([r.asDict() for r in summary]), "o_pid int, o_key bigint, offset bigint"
+    )
+    joined = counted.join(
+        F.broadcast(offsets),
+        (counted["pid"] == offsets["o_pid"]) & (counted["vertex_key"] == offsets["o_key"]),
+        "left",
+    )
+    last = F.col("local_last") + F.coalesce(F.col("offset"), F.lit(0).cast("long"))
+    numbered = expand_copies(joined.withColumn("_last", last))
     seq = (F.col("_last") - F.col("copies") + F.col("copy")).cast(T.IntegerType())
     return numbered.select(
         vertex_id(F.col("digest"), F.col("copy")).alias("vertex_id"),

@@ -92,3 +92,39 @@ def test_key_index_keeps_one_entry_per_colliding_key(spark):
 def test_latest_per_name(raw_users):
     got = rows(V.latest_per_name(clean.user_records(raw_users)), "from_user", "reg_time")
     assert ("bob", 1433116800) in got and len(got) == 5
+
+
+def test_seq_of_a_hot_key_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up users: one name with many distinct registrations and repeats,
+    # plus a few other names, so the hot key spans several range partitions.
+    hot = spark.range(400).select(
+        F.lit("hot").alias("from_user"),
+        F.when(F.col("id") % 3 == 0, "ios").otherwise("android").alias("os"),
+        F.lit("").alias("dev_type"),
+        (F.col("id") % 50 * 1000).alias("reg_time"),
+        (F.col("id") % 7).alias("no_h2h"),
+        F.lit(0).cast("long").alias("no_tl"),
+    )
+    others = spark.createDataFrame(
+        [("a", "x", "", 5, 1, 1), ("b", "x", "", 3, 1, 1), ("BB", "x", "", 1, 1, 1), ("Aa", "y", "", 1, 1, 1)],
+        "from_user string, os string, dev_type string, reg_time bigint, no_h2h bigint, no_tl bigint",
+    )
+    users = hot.unionByName(others)
+    got = V.assign_vertex_ids(users, partitions=7).collect()
+    by_key = {}
+    for r in users.collect():
+        by_key.setdefault(name_key_py(r["from_user"]), []).append(
+            (r["reg_time"], r["from_user"].encode(), r["os"].encode(), r["dev_type"].encode(), r["no_h2h"], r["no_tl"])
+        )
+    expected = {}
+    for key, items in by_key.items():
+        for seq, item in enumerate(sorted(items), start=1):
+            expected.setdefault((key, item), []).append(seq)
+    seen = {}
+    for r in got:
+        item = (r["reg_time"], r["from_user"].encode(), r["os"].encode(), r["dev_type"].encode(), r["no_h2h"], r["no_tl"])
+        seen.setdefault((r["vertex_key"], item), []).append(r["seq"])
+    assert {k: sorted(v) for k, v in seen.items()} == expected
+    assert len({r["vertex_id"] for r in got}) == len(got) == 404
