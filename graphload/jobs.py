@@ -405,12 +405,11 @@ def changed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reresolve_skipped_edges(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Load the graph, then move the skipped edges that the later user batch makes resolvable."""
     from graphload.plans.merge import recover_skipped_edges
-    from graphload.settings import scratch_path
 
     target = target or job_target(spark, "reresolve_skipped_edges", tables_dir)
     load_plan.load_graph(spark, table_source(tables_dir, USERS), table_source(tables_dir, INTERACTIONS), target)
     known = clean_users(spark, tables_dir).unionByName(clean_users(spark, tables_dir, USER_UPDATES))
-    return recover_skipped_edges(spark, target, known, scratch_path(spark, "reresolve"))
+    return recover_skipped_edges(spark, target, known, f"{target}/_work")
 
 
 def incremental_graph_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -453,31 +452,26 @@ def export_graph_to_store(spark: SparkSession, tables_dir: str, target: str | No
 
 def stream_edge_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Store the vertices, then load the interactions as a stream; returns the stored kept edges."""
-    import uuid
-
     from graphload.streaming.edges import stream_edge_load as run
 
     target = target or job_target(spark, "stream_edge_load", tables_dir)
-    run_target = f"{target}/run-{uuid.uuid4().hex}"
-    sinks.write_vertices(graph_vertices(spark, tables_dir), run_target, "overwrite")
-    return run(
-        spark, tables_dir, run_target, f"{run_target}/_stream_checkpoint", file_glob=f"{INTERACTIONS}.parquet"
-    )
+    sinks.write_vertices(graph_vertices(spark, tables_dir), target, "overwrite")
+    # A rerun resumes from the stream checkpoint: files already loaded are not loaded again.
+    return run(spark, tables_dir, target, f"{target}/_stream_checkpoint", file_glob=f"{INTERACTIONS}.parquet")
 
 
 def stream_user_upserts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Seed the current user table from app_users and merge user_updates as a stream."""
-    import uuid
-
     from graphload.streaming.users import stream_user_upserts as run
 
     target = target or job_target(spark, "stream_user_upserts", tables_dir)
-    run_target = f"{target}/run-{uuid.uuid4().hex}"
+    # A rerun merges the starting table again (a no-op for a max-merge) and
+    # resumes the stream from its checkpoint.
     return run(
         spark,
         table_source(tables_dir, USERS),
         tables_dir,
-        f"{run_target}/users_current",
-        f"{run_target}/_stream_checkpoint",
+        f"{target}/users_current",
+        f"{target}/_stream_checkpoint",
         file_glob=f"{USER_UPDATES}.parquet",
     )

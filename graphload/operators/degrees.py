@@ -61,6 +61,7 @@ def top_senders(out_degrees: DataFrame, k: int = 10) -> DataFrame:
     k rows per task (Spark's TakeOrderedAndProject).
     """
     ranked = out_degrees.orderBy(F.col("out_edges").desc(), F.col("from_user").asc()).limit(k)
+    # The numbering window sees only the k rows that survived the limit.
     ordered = Window.orderBy(F.col("out_edges").desc(), F.col("from_user").asc())
     return ranked.select(F.row_number().over(ordered).cast(T.IntegerType()).alias("rank"), "from_user", "out_edges")
 
