@@ -116,36 +116,51 @@ def _restrict(arcs: DataFrame, live: DataFrame) -> DataFrame:
 
 
 def _forward_colours(live: DataFrame, arcs: DataFrame) -> DataFrame:
-    """colour(v) = smallest vertex that reaches v (v included), by frontier-driven min propagation."""
-    colours = _cut(live.select("v", F.col("v").alias("colour")))
-    frontier = colours
+    """colour(v) = smallest vertex that reaches v (v included), by frontier-driven min propagation.
+
+    One table per iteration holds every vertex's colour and whether it just
+    improved; the frontier is read from it, so each iteration is one
+    checkpoint.
+    """
+    state = _cut(live.select("v", F.col("v").alias("colour"), F.lit(True).alias("changed")))
     while True:
-        offers = arcs.join(frontier.select(F.col("v").alias("src"), "colour"), "src").groupBy(
-            F.col("dst").alias("v")
-        ).agg(F.min("colour").alias("offer"))
-        improved = colours.join(offers, "v").where(F.col("offer") < F.col("colour"))
-        frontier = _cut(improved.select("v", F.col("offer").alias("colour")))
-        if frontier.limit(1).count() == 0:
-            return colours
-        updated = colours.join(frontier.withColumnRenamed("colour", "new"), "v", "left")
-        colours = _cut(updated.select("v", F.coalesce(F.col("new"), F.col("colour")).alias("colour")))
+        frontier = state.where("changed").select(F.col("v").alias("src"), "colour")
+        offers = (
+            arcs.join(frontier, "src").groupBy(F.col("dst").alias("v")).agg(F.min("colour").alias("offer"))
+        )
+        joined = state.join(offers, "v", "left")
+        better = F.col("offer").isNotNull() & (F.col("offer") < F.col("colour"))
+        state = _cut(
+            joined.select(
+                "v",
+                F.when(better, F.col("offer")).otherwise(F.col("colour")).alias("colour"),
+                better.alias("changed"),
+            )
+        )
+        if state.where("changed").limit(1).count() == 0:
+            return state.select("v", "colour")
 
 
 def _backward_reach(colours: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Vertices that reach their colour's root along arcs inside that colour: (v, colour)."""
+    """Vertices that reach their colour's root along arcs inside that colour: (v, colour).
+
+    One table per iteration holds the reached vertices with the level at
+    which each was reached; the newest level is the next frontier.
+    """
     coloured = arcs.join(colours.select(F.col("v").alias("src"), F.col("colour").alias("cs")), "src").join(
         colours.select(F.col("v").alias("dst"), F.col("colour").alias("cd")), "dst"
     )
     inner = _cut(coloured.where(F.col("cs") == F.col("cd")).select("src", "dst"))
-    reached = _cut(colours.where(F.col("v") == F.col("colour")).select("v"))
-    frontier = reached
+    reached = _cut(colours.where(F.col("v") == F.col("colour")).select("v", F.lit(0).alias("level")))
+    level = 0
     while True:
-        step = inner.join(frontier.select(F.col("v").alias("dst")), "dst").select(F.col("src").alias("v")).distinct()
-        new = _cut(step.join(reached, "v", "left_anti"))
-        if new.limit(1).count() == 0:
-            return reached.join(colours, "v")
-        reached = _cut(reached.unionAll(new))
-        frontier = new
+        frontier = reached.where(F.col("level") == level).select(F.col("v").alias("dst"))
+        step = inner.join(frontier, "dst").select(F.col("src").alias("v")).distinct()
+        new = step.join(reached, "v", "left_anti").withColumn("level", F.lit(level + 1))
+        reached = _cut(reached.unionByName(new))
+        level += 1
+        if reached.where(F.col("level") == level).limit(1).count() == 0:
+            return reached.select("v").join(colours, "v")
 
 
 def strongly_connected_components(kept: DataFrame, names: DataFrame) -> DataFrame:
@@ -161,18 +176,18 @@ def strongly_connected_components(kept: DataFrame, names: DataFrame) -> DataFram
     found = None
     while active.limit(1).count() > 0:
         trivial, live = _trim(active, arcs)
-        trivial = _cut(trivial.select("v", F.col("v").alias("component")))
+        trivial = trivial.select("v", F.col("v").alias("component"))
         live = _cut(live)
         arcs = _cut(_restrict(arcs, live))
         if live.limit(1).count() == 0:
-            found = trivial if found is None else found.unionAll(trivial)
+            found = _cut(trivial if found is None else found.unionAll(trivial))
             break
         colours = _forward_colours(live, arcs)
         members = _cut(_backward_reach(colours, arcs).select("v", F.col("colour").alias("component")))
         done = trivial.unionAll(members)
         found = _cut(done if found is None else found.unionAll(done))
+        # The next round restricts the arcs to its own live vertices, a subset of these.
         active = _cut(live.join(members, "v", "left_anti"))
-        arcs = _cut(_restrict(arcs, active))
     labelled = found.select(F.col("v").alias("from_user"), "component")
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
     return labelled.join(sizes, "component").select("from_user", "component", "size")
