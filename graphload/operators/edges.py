@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphload.functions.keys import SENTINEL_KEY, name_key
+from graphload.settings import checkpoint_dir
 from graphload.schema import (
     EDGE_COLUMNS,
     REASON_MISSING_BOTH,
@@ -129,9 +130,13 @@ def key_resolution(edges: DataFrame, key_index: DataFrame) -> DataFrame:
         F.col("vertex_id").alias("hit_id"),
         F.col("from_user").alias("hit_name"),
     )
-    return keys.join(entries, keys["vertex_key"] == entries["_k"], "left").select(
+    table = keys.join(entries, keys["vertex_key"] == entries["_k"], "left").select(
         F.col("name").alias("_lookup"), "vertex_key", "hit_id", "hit_name"
     )
+    # Both ends are looked up in this table; it is written once to the
+    # checkpoint folder so the names are hashed once, not once per end.
+    checkpoint_dir(edges.sparkSession)
+    return table.checkpoint(eager=True)
 
 
 def resolve_endpoints_by_key(edges: DataFrame, key_index: DataFrame, resolution: DataFrame | None = None) -> DataFrame:
