@@ -340,13 +340,13 @@ def hops_from(kept: DataFrame, start: DataFrame) -> DataFrame:
     """
     arcs = _cut(directed_pairs(kept))
     reached = _cut(start.select(F.col("from_user").alias("v")).distinct().withColumn("hops", F.lit(0)))
-    frontier = reached
     level = 0
-    while frontier.limit(1).count() > 0:
+    while reached.where(F.col("hops") == level).limit(1).count() > 0:
+        frontier = reached.where(F.col("hops") == level).select(F.col("v").alias("src"))
+        step = arcs.join(frontier, "src").select(F.col("dst").alias("v")).distinct()
         level += 1
-        step = arcs.join(frontier.select(F.col("v").alias("src")), "src").select(F.col("dst").alias("v")).distinct()
-        frontier = _cut(step.join(reached, "v", "left_anti").withColumn("hops", F.lit(level)))
-        reached = _cut(reached.unionAll(frontier))
+        new = step.join(reached, "v", "left_anti").withColumn("hops", F.lit(level))
+        reached = _cut(reached.unionByName(new))
     return reached.select(F.col("v").alias("to_user"), F.col("hops").cast(T.IntegerType()).alias("hops"))
 
 
