@@ -101,3 +101,11 @@ def test_scans_bind_by_name_and_reject_bad_sources(spark):
             spark.createDataFrame([("a", "b", 1.5, 1, 1)], "from_user string, to_user string, no_h2h double, "
                                   "no_likes bigint, no_cbg bigint"),
         )
+
+
+def test_sources_by_catalog_name_path_or_frame(spark, workdir, raw_users, raw_edges):
+    raw_users.createOrReplaceTempView("raw_app_users")
+    assert scan_users(spark, "raw_app_users").count() == 7
+    raw_edges.write.parquet(f"{workdir}/edges")
+    assert scan_edges(spark, f"{workdir}/edges").count() == 12
+    assert scan_edges(spark, raw_edges).count() == 12
