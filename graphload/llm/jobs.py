@@ -12,11 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.llm import bpe
+from graphload.llm import bpe, quality, toxicity
 from graphload.llm.corpus import read_table
+from graphload.llm.labels import fold, labelled_sample
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+#: Models are fitted on about this many labelled documents at most.
+TOXICITY_SAMPLE = 10_000
+QUALITY_SAMPLE = 5_000
+
 
 def ranks_path() -> str:
     """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -33,3 +38,33 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """The grammar's lexicon and weights, from the training folds of the labels."""
+    return toxicity.fit(labelled_sample(docs, labels, "toxic", fold(F.col("doc_id"), 5) != 0, TOXICITY_SAMPLE))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document. One label fold of five is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity_model(docs, read_table(spark, tables_dir, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        (fold(F.col("doc_id"), 5) == 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document. One label fold of four is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    train = fold(F.col("doc_id"), 4) != 2
+    model = quality.fit(labelled_sample(docs, read_table(spark, tables_dir, "labels"), "quality", train, QUALITY_SAMPLE))
+    return quality.score(docs, model).select(
+        "doc_id",
+        (~train).alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= 0.7).cast("int").alias("predicted"),
+    )
