@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.llm import bpe, quality, toxicity
+from graphload.llm import bpe, quality, substrings, toxicity
 from graphload.llm.corpus import read_table
 from graphload.llm.labels import fold, labelled_sample
 
@@ -28,6 +28,12 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
+def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat an earlier passage, with a digest of the words that stay."""
+    found = substrings.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the decoded text."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
