@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.llm import bpe, quality, substrings, toxicity
+from graphload.llm import bpe, decontaminate, quality, substrings, toxicity
 from graphload.llm.corpus import read_table
 from graphload.llm.labels import fold, labelled_sample
 
@@ -74,3 +74,17 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("quality").alias("score"),
         (F.col("quality") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and how many items those are."""
+    found = decontaminate.find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    names = F.sort_array(F.transform("items", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
