@@ -30,6 +30,12 @@ from graphload.llm.words import pieces
 from graphload.settings import scratch_path
 
 CHUNK_BYTES = 4 << 20
+
+#: Every chunk may ask every part of the hash range, so both numbers have a
+#: limit. Beyond it (4 TB of text and 1 TB) chunks and parts grow instead.
+_MAX_CHUNKS_BITS = 20
+_MAX_PARTS = 1 << 16
+_PART_BYTES = 16 << 20
 _CHUNKS_A_BUCKET = 3
 _MAX_BUCKETS = 50_000
 
@@ -45,17 +51,23 @@ class Chunks:
     buckets: int
     bytes: int
 
+    @property
+    def parts(self) -> int:
+        """Into how many parts to split the range of hashes of all n-grams."""
+        return min(_MAX_PARTS, 1 + self.bytes // _PART_BYTES)
+
 
 def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Chunks:
     """Write the ids and texts of all rows in chunks. Null texts are packed as empty ones."""
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = int(min(_MAX_BUCKETS, 1 + total // (_CHUNKS_A_BUCKET * CHUNK_BYTES)))
+    size = max(CHUNK_BYTES, total >> _MAX_CHUNKS_BITS)
+    buckets = int(min(_MAX_BUCKETS, 1 + total // (_CHUNKS_A_BUCKET * size)))
 
     def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for k, piece in enumerate(pieces(batches, size=CHUNK_BYTES)):
+        for k, piece in enumerate(pieces(batches, size=size)):
             columns = [pa.array([first + k], pa.int64()), *(pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in piece.columns)]
             yield pa.RecordBatch.from_arrays(columns, ["chunk", "ids", "texts"])
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.llm import bpe, decontaminate, quality, substrings, toxicity
+from graphload.llm import bpe, decontaminate, lm, quality, substrings, toxicity
 from graphload.llm.corpus import read_table
 from graphload.llm.labels import fold, labelled_sample
 
@@ -46,6 +46,11 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model of the corpus. One document of seven is held out."""
+    return lm.score(read_table(spark, tables_dir, "documents"))
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """The grammar's lexicon and weights, from the training folds of the labels."""
     return toxicity.fit(labelled_sample(docs, labels, "toxic", fold(F.col("doc_id"), 5) != 0, TOXICITY_SAMPLE))

@@ -70,7 +70,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def distinct(chunk: Chunk) -> np.ndarray:
         return np.unique(windows(chunk, window).hashes)
 
-    size, parts = chunks.bytes, 1 + chunks.bytes // (16 << 20)
+    size, parts = chunks.bytes, chunks.parts
 
     def repeated(chunk: Chunk) -> dict:
         """The chunk's first window of each kind that may also occur in other chunks."""
