@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.llm import bpe, decontaminate, lm, quality, substrings, toxicity
+from graphload.llm import bpe, decontaminate, lines, lm, quality, substrings, toxicity
 from graphload.llm.corpus import read_table
 from graphload.llm.labels import fold, labelled_sample
 
@@ -46,6 +46,12 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of every document an earlier one has too, with a digest of the text without them."""
+    found = lines.drop_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a language model of the corpus. One document of seven is held out."""
     return lm.score(read_table(spark, tables_dir, "documents"))
