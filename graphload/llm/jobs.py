@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.llm import bpe, decontaminate, lines, lm, quality, substrings, toxicity
+from graphload.llm import bpe, decontaminate, lines, lm, quality, substrings, topk, toxicity
 from graphload.llm.corpus import read_table
 from graphload.llm.labels import fold, labelled_sample
 
@@ -87,6 +87,14 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, in steps of 1/256 a component."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    vectors = read_table(spark, tables_dir, "embeddings").where(F.forall("embedding", lambda c: F.abs(c) < float("inf"))).select("vec_id", steps.alias("vector"))
+    found = topk.search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
 def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document lie in passages of benchmark items, and how many items those are."""
     found = decontaminate.find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
