@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.llm import bpe, decontaminate, lines, lm, quality, substrings, topk, toxicity
+from graphload.llm import bpe, decontaminate, lines, lm, quality, secrets, substrings, topk, toxicity
 from graphload.llm.corpus import read_table
 from graphload.llm.labels import fold, labelled_sample
 
@@ -87,6 +87,22 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the patterns' matches, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit(docs))
+    by_pattern = F.filter("secrets", lambda s: s["kind"] != "tagged")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count("assign"), count("access"), count("hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others, in steps of 1/256 a component."""
     steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
