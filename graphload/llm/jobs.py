@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.llm import bpe, decontaminate, lines, lm, quality, secrets, substrings, topk, toxicity
+from graphload.llm import bpe, decontaminate, lines, lm, near, quality, secrets, substrings, topk, toxicity
 from graphload.llm.corpus import read_table
 from graphload.llm.labels import fold, labelled_sample
 
@@ -87,6 +87,11 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, named by its smallest id."""
+    return near.group_documents(read_table(spark, tables_dir, "documents"))
+
+
 def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts and a digest of the patterns' matches, and all spans."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
