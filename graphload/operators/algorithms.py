@@ -78,20 +78,26 @@ def _is_star_forest(pairs: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(kept: DataFrame, names: DataFrame) -> DataFrame:
-    """Weakly connected components, each named by its smallest member, with its size.
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """(node, component) of every node that isn't the smallest of its component.
 
+    ``pairs`` are undirected links (a, b) between nodes of any ordered type.
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", SoCC 2014), which needs O(log^2 n)
     rounds; each round is two aggregations and two joins, with no per-vertex
     neighbour lists.
     """
-    pairs = _cut(simple_pairs(kept))
+    ordered = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = _cut(ordered.distinct())
     while not _is_star_forest(pairs):
         pairs = _cut(_small_star(_large_star(pairs)))
-    leaf_of = pairs.select(F.col("b").alias("from_user"), F.col("a").alias("component"))
-    vertices = names.select("from_user")
-    labelled = vertices.join(leaf_of, "from_user", "left").select(
+    return pairs.select(F.col("b").alias("node"), F.col("a").alias("component"))
+
+
+def connected_components(kept: DataFrame, names: DataFrame) -> DataFrame:
+    """Weakly connected components, each named by its smallest member, with its size."""
+    leaf_of = component_labels(simple_pairs(kept)).withColumnRenamed("node", "from_user")
+    labelled = names.select("from_user").join(leaf_of, "from_user", "left").select(
         "from_user", F.coalesce(F.col("component"), F.col("from_user")).alias("component")
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
