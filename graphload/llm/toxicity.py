@@ -97,7 +97,7 @@ def learn_insults(train: DataFrame, min_docs: int = 4, min_weight: float = 3.5,
     """
     words = F.split(F.lower("text"), r"[^\p{L}\p{M}']+")
     pairs = train.select("doc_id", "label", words.alias("w")).select(
-        "doc_id", "label", F.explode(F.array_distinct(F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), F.col("w")).alias("before")))).alias("p")
+        "doc_id", "label", F.explode(F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), F.col("w")).alias("before"))).alias("p")
     )
     seen = (
         pairs.select("doc_id", "label", "p.word", "p.before")
@@ -150,7 +150,7 @@ class Reader:
             return found
         weights = [self.insults.get(token + "$", 0.0), *(self.insults.get(token[:n], 0.0) for n in self.sizes if len(token) >= n)]
         found = ("insult", max(weights)) if any(weights) else self.classes.get(token, ("word", 0.0)) if token[0] not in ".!?;:\n" else ("end", 0.0)
-        if len(self.known) > 1_000_000:  # a cache only; it starts over
+        if len(self.known) > 50_000:  # a cache only; it starts over
             self.known.clear()
         self.known[token] = found
         return found
