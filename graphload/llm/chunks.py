@@ -36,7 +36,7 @@ CHUNK_BYTES = 4 << 20
 _MAX_CHUNKS_BITS = 20
 _MAX_PARTS = 1 << 16
 _PART_BYTES = 16 << 20
-_CHUNKS_A_BUCKET = 3
+_CHUNKS_A_BUCKET = 2  # a task may get several in one Arrow batch
 _MAX_BUCKETS = 50_000
 
 PACKED = "chunk long, ids array<long>, texts array<string>"
