@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphload.llm.corpus import keep_batches_small
 from graphload.llm.words import pieces
 
 #: How a text is split before byte pairs are merged; merges never cross a split.
@@ -53,6 +54,7 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", out: str = "ids
     A null or empty text has an empty array. Rows keep all their columns, also
     when they repeat; a column that is already named ``out`` is replaced.
     """
+    keep_batches_small(docs.sparkSession)
     docs = docs.drop(out)
     is_long = F.length(F.coalesce(F.col(text), F.lit(""))) > chunk_chars
     short = docs.where(~is_long)

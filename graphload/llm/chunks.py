@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from graphload.llm.corpus import keep_batches_small
 from graphload.llm.words import pieces
 from graphload.settings import scratch_path
 
@@ -36,7 +37,7 @@ CHUNK_BYTES = 4 << 20
 _MAX_CHUNKS_BITS = 20
 _MAX_PARTS = 1 << 16
 _PART_BYTES = 16 << 20
-_CHUNKS_A_BUCKET = 2  # a task may get several in one Arrow batch
+_CHUNKS_A_BUCKET = 3
 _MAX_BUCKETS = 50_000
 
 PACKED = "chunk long, ids array<long>, texts array<string>"
@@ -60,6 +61,7 @@ class Chunks:
 def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Chunks:
     """Write the ids and texts of all rows in chunks. Null texts are packed as empty ones."""
     spark = docs.sparkSession
+    keep_batches_small(spark)
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     size = max(CHUNK_BYTES, total >> _MAX_CHUNKS_BITS)

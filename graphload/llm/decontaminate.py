@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphload.llm.corpus import keep_batches_small
 from graphload.llm.words import ALNUM, Words, grams, mix, pieces, runs_hash
 
 WINDOW = 10
@@ -117,6 +118,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id:
     aren't listed. Other columns are ignored.
     """
     spark = docs.sparkSession
+    keep_batches_small(spark)
     prints = _item_prints(items, window)
     sizes = [r["size"] for r in prints.select("size").distinct().collect()]  # ten at most
     known = spark.sparkContext.broadcast(np.packbits(_bit_filter(prints)))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from graphload.llm.corpus import keep_batches_small
 from graphload.llm.words import Words, mix, pieces, string_bytes
 
 BUCKETS = 1 << 17
@@ -106,6 +107,7 @@ def score(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame
     Null and empty texts have no features and score as the bias alone says. All
     rows and columns stay; a column of that name is replaced.
     """
+    keep_batches_small(docs.sparkSession)
     docs = docs.drop("quality")
     schema = T.StructType([*docs.schema.fields, T.StructField("quality", T.DoubleType())])
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphload.llm.corpus import keep_batches_small
 from graphload.llm.words import Words, pieces
 
 #: Kinds in the order in which spans with one start are listed.
@@ -220,6 +221,7 @@ def find_secrets(docs: DataFrame, tagger: Tagger | None, text: str = "text", out
     those that touch a pattern's match are left to it. Null and empty texts have no
     secrets. All rows and columns stay; a column of that name is replaced.
     """
+    keep_batches_small(docs.sparkSession)
     docs = docs.drop(out)
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
     schema = T.StructType([*docs.schema.fields, T.StructField(out, T.ArrayType(span))])

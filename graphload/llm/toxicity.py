@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from graphload.llm.corpus import keep_batches_small
 from graphload.llm.words import pieces
 
 TARGETS = "you your yours he him she her they them du dich dir ihr euch er sie tu te toi vous il elle ils elles usted ustedes ellos ellas".split()
@@ -204,6 +205,7 @@ def fit(train: DataFrame) -> ToxicityModel:
 
     Without toxic rows the lexicon is empty and the weights are the prior ones.
     """
+    keep_batches_small(train.sparkSession)
     insults = learn_insults(train)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,6 +227,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     Null and empty texts match nothing and get the lowest score. All rows and
     columns stay; columns of those two names are replaced.
     """
+    keep_batches_small(docs.sparkSession)
     docs = docs.drop("toxicity", "toxic_matches")
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
     schema = T.StructType([*docs.schema.fields, T.StructField("toxicity", T.DoubleType()), T.StructField("toxic_matches", T.ArrayType(span))])
