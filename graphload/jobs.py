@@ -9,6 +9,9 @@ from the session (see ``graphload.settings``) unless one is given.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from graphload.operators import clean, edges as edge_ops, layout, vertices as ve
 from graphload.plans import load as load_plan
 from graphload.settings import job_target
 from graphload.sources import sinks
+from graphload.sources.files import input_files, is_folder, read_text, write_text
 from graphload.sources import tables as sources
 
 USERS = "app_users"
@@ -135,7 +139,7 @@ def vertex_index_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return edge_ops.resolve_endpoints(clean_edges(spark, tables_dir), vertex_index(spark, tables_dir))
+    return edge_ops.resolve_endpoints(clean_edges(spark, tables_dir), vertex_ops.name_index(clean_users(spark, tables_dir)))
 
 
 def resolved_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +190,7 @@ def load_graph_by_key(spark: SparkSession, tables_dir: str, target: str | None =
 
 def resume_graph_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Finish (or redo) a load in its target so the tables equal one clean load."""
-    target = target or job_target(spark, "load_graph", tables_dir)
+    target = target or job_target(spark, "resume_graph_load", tables_dir)
     return load_plan.load_graph(
         spark, table_source(tables_dir, USERS), table_source(tables_dir, INTERACTIONS), target, resume=True
     )
@@ -236,7 +240,7 @@ def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def skip_reason_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     from graphload.operators.reports import skip_reason_summary as summary
 
-    return summary(skipped_edges(spark, tables_dir), skipped_edges_by_key(spark, tables_dir))
+    return summary(clean_users(spark, tables_dir), resolved_by_key(spark, tables_dir))
 
 
 def key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,7 +252,7 @@ def key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_mode_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     from graphload.operators.reports import match_mode_diff as diff
 
-    return diff(clean_edges(spark, tables_dir), clean_users(spark, tables_dir), resolved_by_key(spark, tables_dir))
+    return diff(clean_users(spark, tables_dir), resolved_by_key(spark, tables_dir))
 
 
 def duplicate_user_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,6 +300,23 @@ def top_senders(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return top(_out_edge_counts(spark, tables_dir), k)
 
 
+def hot_sender_report(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Senders of more than a share of all kept edges, and the partitions that each needs in a balanced write."""
+    from graphload.operators.degrees import hot_senders
+
+    return hot_senders(kept_edges(spark, tables_dir), share)
+
+
+def vertex_degree_table(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the graph and store the degrees of every vertex next to it."""
+    from graphload.operators.degrees import vertex_degrees
+
+    target = target or job_target(spark, "vertex_degree_table", tables_dir)
+    load_plan.load_graph(spark, table_source(tables_dir, USERS), table_source(tables_dir, INTERACTIONS), target)
+    graph = load_plan.stored_graph(spark, target)
+    return sinks.write_side_table(vertex_degrees(graph.vertices, graph.edges), f"{target}/graph_user_degrees")
+
+
 def collapse_parallel_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     from graphload.operators.degrees import collapse_parallel_edges as collapse
 
@@ -372,7 +393,9 @@ def hops_from_user(spark: SparkSession, tables_dir: str, start: str | None = Non
 
     kept, names = _graph(spark, tables_dir)
     if start is None:
-        origin = top_senders(spark, tables_dir, 1).select("from_user")
+        from graphload.operators.degrees import out_edge_counts, top_senders as top
+
+        origin = top(out_edge_counts(kept, names), 1).select("from_user")
     else:
         origin = names.where(F.col("from_user") == F.lit(start))
     return hops_from(kept, origin)
@@ -403,13 +426,12 @@ def changed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reresolve_skipped_edges(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Load the graph, then move the skipped edges that the later user batch makes resolvable."""
+    """Load the graph, add the later user batch, and return the skipped edges that it lets the graph take up."""
     from graphload.plans.merge import recover_skipped_edges
 
     target = target or job_target(spark, "reresolve_skipped_edges", tables_dir)
     load_plan.load_graph(spark, table_source(tables_dir, USERS), table_source(tables_dir, INTERACTIONS), target)
-    known = clean_users(spark, tables_dir).unionByName(clean_users(spark, tables_dir, USER_UPDATES))
-    return recover_skipped_edges(spark, target, known, f"{target}/_work")
+    return recover_skipped_edges(spark, target, clean_users(spark, tables_dir, USER_UPDATES), batch_tag="b2")
 
 
 def incremental_graph_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -434,7 +456,7 @@ def write_with_retry(spark: SparkSession, tables_dir: str, target: str | None =
     """Send the clean users to a folder-backed store through per-partition writers."""
     from graphload.sources.store import folder_store, write_with_retry as send
 
-    target = target or job_target(spark, "write_with_retry", tables_dir)
+    target = target or job_target(spark, f"write_with_retry/{uuid.uuid4().hex}", tables_dir)  # a rerun doesn't add to an earlier store
     return send(clean_users(spark, tables_dir), folder_store, {"path": f"{target}/store", "table": "users"},
                 f"{target}/receipts", max_attempts=3)
 
@@ -446,32 +468,53 @@ def export_graph_to_store(spark: SparkSession, tables_dir: str, target: str | No
     target = target or job_target(spark, "export_graph_to_store", tables_dir)
     load_plan.load_graph(spark, table_source(tables_dir, USERS), table_source(tables_dir, INTERACTIONS), target)
     graph = load_plan.stored_graph(spark, target)
-    return export_graph(graph.vertices, graph.edges, folder_store, {"path": f"{target}/store"},
-                        f"{target}/receipts", max_attempts=3)
+    run = f"{target}/exports/{uuid.uuid4().hex}"  # a rerun doesn't add to an earlier store
+    return export_graph(graph.vertices, graph.edges, folder_store, {"path": f"{run}/store"}, f"{run}/receipts", max_attempts=3)
+
+
+def _stream_target(spark: SparkSession, job: str, tables_dir: str, static: str, streamed: str) -> str:
+    """The target of earlier runs, which the stream goes on filling as files arrive. If a
+    file that they have read is another one now, the stream starts over in a new target."""
+    root = job_target(spark, job, tables_dir)
+    fixed, arrived = (input_files(spark.read.parquet(table_source(tables_dir, name))) for name in (static, streamed))
+    before = json.loads(read_text(spark, f"{root}/inputs") or "null")
+    same = before and before["static"] == fixed and all(arrived.get(f) == v for f, v in before["streamed"].items())
+    run = before["run"] + (not same) if before else 0
+    write_text(spark, f"{root}/inputs", json.dumps({"run": run, "static": fixed, "streamed": arrived}))
+    return f"{root}/run-{run}"
+
+
+def _stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder that a stream watches for a table, and which of its files belong to it."""
+    path = table_source(tables_dir, name)
+    return (path, None) if is_folder(spark, path) else (tables_dir, f"{name}.parquet")
 
 
 def stream_edge_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Store the vertices, then load the interactions as a stream; returns the stored kept edges."""
     from graphload.streaming.edges import stream_edge_load as run
 
-    target = target or job_target(spark, "stream_edge_load", tables_dir)
-    sinks.write_vertices(graph_vertices(spark, tables_dir), target, "overwrite")
-    # A rerun resumes from the stream checkpoint: files already loaded are not loaded again.
-    return run(spark, tables_dir, target, f"{target}/_stream_checkpoint", file_glob=f"{INTERACTIONS}.parquet")
+    target = target or _stream_target(spark, "stream_edge_load", tables_dir, USERS, INTERACTIONS)
+    if not sinks.table_exists(spark, target, sinks.VERTEX_TABLE):
+        sinks.write_vertices(graph_vertices(spark, tables_dir), target, "overwrite")
+    folder, glob = _stream_source(spark, tables_dir, INTERACTIONS)
+    return run(spark, folder, target, f"{target}/_stream_checkpoint", file_glob=glob)
 
 
 def stream_user_upserts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Seed the current user table from app_users and merge user_updates as a stream."""
     from graphload.streaming.users import stream_user_upserts as run
 
-    target = target or job_target(spark, "stream_user_upserts", tables_dir)
-    # A rerun merges the starting table again (a no-op for a max-merge) and
-    # resumes the stream from its checkpoint.
-    return run(
-        spark,
-        table_source(tables_dir, USERS),
-        tables_dir,
-        f"{target}/users_current",
-        f"{target}/_stream_checkpoint",
-        file_glob=f"{USER_UPDATES}.parquet",
-    )
+    target = target or _stream_target(spark, "stream_user_upserts", tables_dir, USERS, USER_UPDATES)
+    folder, glob = _stream_source(spark, tables_dir, USER_UPDATES)
+    start = table_source(tables_dir, USERS)
+    return run(spark, start, folder, f"{target}/users_current", f"{target}/_stream_checkpoint", file_glob=glob)
+
+
+def stream_edge_load_skipped(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Run the streamed edge load; returns the interactions that it set aside, with the reason."""
+    from graphload.streaming.edges import stream_skipped_edges
+
+    target = target or _stream_target(spark, "stream_edge_load_skipped", tables_dir, USERS, INTERACTIONS)
+    stream_edge_load(spark, tables_dir, target)
+    return stream_skipped_edges(spark, target)

@@ -10,22 +10,15 @@ candidate cap.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphload.settings import checkpoint_dir
+from graphload.settings import materialise
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise a round's state in the shared checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def materialise(df: DataFrame) -> DataFrame:
-    """An input that an iterative algorithm reads many times, written once to the checkpoint folder."""
-    return _cut(df)
+_cut = materialise  # a round's state, or a small side that many rows of one key join
 
 
 def simple_pairs(kept: DataFrame) -> DataFrame:
@@ -54,14 +47,14 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     both = pairs.select(F.col("a").alias("v"), F.col("b").alias("u")).unionAll(
         pairs.select(F.col("b").alias("v"), F.col("a").alias("u"))
     )
-    smallest = both.groupBy("v").agg(F.min("u").alias("m")).select("v", F.least("v", "m").alias("m"))
+    smallest = _cut(both.groupBy("v").agg(F.min("u").alias("m")).select("v", F.least("v", "m").alias("m")))
     linked = both.where(F.col("u") > F.col("v")).join(smallest, "v")
     return linked.select(F.col("m").alias("a"), F.col("u").alias("b")).distinct()
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link v and its smaller neighbours to the smallest of them."""
-    smallest = pairs.groupBy(F.col("b").alias("v")).agg(F.min("a").alias("m"))
+    smallest = _cut(pairs.groupBy(F.col("b").alias("v")).agg(F.min("a").alias("m")))
     linked = pairs.join(smallest, pairs["b"] == smallest["v"])
     neighbours = linked.where(F.col("a") != F.col("m")).select(F.col("m").alias("a"), F.col("a").alias("b"))
     centre = smallest.select(F.col("m").alias("a"), F.col("v").alias("b"))
@@ -100,7 +93,7 @@ def connected_components(kept: DataFrame, names: DataFrame) -> DataFrame:
     labelled = names.select("from_user").join(leaf_of, "from_user", "left").select(
         "from_user", F.coalesce(F.col("component"), F.col("from_user")).alias("component")
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    sizes = _cut(labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size")))
     return labelled.join(sizes, "component").select("from_user", "component", "size")
 
 
@@ -195,104 +188,66 @@ def strongly_connected_components(kept: DataFrame, names: DataFrame) -> DataFram
         # The next round restricts the arcs to its own live vertices, a subset of these.
         active = _cut(live.join(members, "v", "left_anti"))
     labelled = found.select(F.col("v").alias("from_user"), "component")
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    sizes = _cut(labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size")))
     return labelled.join(sizes, "component").select("from_user", "component", "size")
 
 
 # PageRank ----------------------------------------------------------------------------------------
 
 
+#: A vertex with more distinct targets than this is spread over several partitions.
+_HUB_TARGETS = 100_000
+
+
 def pagerank(
     kept: DataFrame,
     names: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-9,
     max_rounds: int = 1000,
-    cut_every: int = 10,
+    rounds_a_job: int = 10,
 ) -> DataFrame:
     """PageRank over kept edges (each edge row counts), with dangling mass spread evenly.
 
-    Solves rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/out(u)
-    + sum over users u without out-edges of rank(u)/N) by power iteration
-    until the L1 change of a round is below ``tol``. Parallel edges are
-    folded into weights first, so each round joins distinct pairs only.
-
-    One Spark job per round: the aggregate that measures the round's change
-    also materialises the (cached) ranks and returns the dangling mass that
-    the next round needs. Every ``cut_every`` rounds the ranks go to a
-    reliable checkpoint, so lineage stays short and a lost executor costs at
-    most that many rounds.
+    Repeats x(v) = 1 + d * (sum over u->v of x(u)/out(u)) and scales the result to
+    sum 1. What users without out-edges hold adds the same to every vertex, so
+    leaving it out changes all x by one factor, and no round needs a value from
+    the driver. Several rounds make one job; then the change of the last one,
+    relative to the sum, is compared with ``tol``.
     """
-    out = kept.groupBy(F.col("from_user").alias("src")).agg(F.count(F.lit(1)).alias("out"))
-    vertices = _cut(
-        names.select(F.col("from_user").alias("v"))
-        .distinct()
-        .join(out.select(F.col("src").alias("v"), F.lit(False).alias("sink")), "v", "left")
-        .select("v", F.coalesce(F.col("sink"), F.lit(True)).alias("sink"))
-    )
-    n = vertices.count()
+    pairs = kept.groupBy(F.col("from_user").alias("src"), F.col("to_user").alias("dst")).agg(F.count(F.lit(1)).alias("n"))
+    out = _cut(pairs.groupBy("src").agg(F.sum("n").alias("out"), (1 + F.floor(F.count(F.lit(1)) / _HUB_TARGETS)).alias("parts")))
+    share = F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int")
+    steps = pairs.join(out, "src").select("src", share.alias("part"), "dst", (F.col("n") / F.col("out")).alias("w"), F.lit(None).cast("long").alias("parts"))
+    # One more row for each vertex carries its own value on, and how many parts it has.
+    vertices = _cut(names.select(F.col("from_user").alias("src")).distinct().join(out, "src", "left").select("src", F.coalesce("parts", F.lit(1)).cast("long").alias("parts")))
+    selves = vertices.select("src", F.lit(0).alias("part"), F.col("src").alias("dst"), F.lit(0.0).alias("w"), "parts")
+    n, has_hubs = vertices.agg(F.count(F.lit(1)), F.max("parts") > 1).first()
     if n == 0:
-        return vertices.select(F.col("v").alias("from_user"), F.lit(0.0).alias("rank"))
-    # Static part of a round: every weighted pair u->v, plus one row v->v per
-    # vertex that carries the vertex's own previous rank and sink flag.
-    pairs = (
-        kept.groupBy(F.col("from_user").alias("src"), F.col("to_user").alias("dst"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(out, "src")
-        .select("src", "dst", (F.col("n") / F.col("out")).alias("w"), F.lit(False).alias("own"),
-                F.lit(None).cast("boolean").alias("sink"))
-    )
-    selves = vertices.select(F.col("v").alias("src"), F.col("v").alias("dst"), F.lit(0.0).alias("w"),
-                             F.lit(True).alias("own"), "sink")
-    # Partitioned by source the way the rank aggregate is partitioned by
-    # vertex, so the per-round join reads both sides in place and only the
-    # partially aggregated contributions are shuffled.
-    # It is cached rather than checkpointed because a checkpoint scan forgets
-    # its partitioning; a lost block is rebuilt from the materialised inputs.
-    parts = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = pairs.unionByName(selves).repartition(parts, "src").persist()
-    steps.count()
-    ranks = vertices.select("v", F.lit(1.0 / n).alias("rank")).repartition(parts, "v")
-    dangling = vertices.where("sink").count() / n
-    base = (1.0 - damping) / n
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        # The previous ranks feed exactly one join, so the plan grows by one
-        # join per round (and is cut every few rounds), never doubling.
-        # The ranks grow with the vertices, so they are not broadcast: both
-        # sides are already hash-partitioned by vertex, and the join reads them
-        # in place.
-        moved = steps.join(ranks.select(F.col("v").alias("src"), "rank").hint("shuffle_hash"), "src")
-        gathered = moved.groupBy(F.col("dst").alias("v")).agg(
-            F.sum(F.when(~F.col("own"), F.col("rank") * F.col("w")).otherwise(0.0)).alias("flow"),
-            F.max(F.when(F.col("own"), F.col("sink"))).alias("sink"),
-            F.max(F.when(F.col("own"), F.col("rank"))).alias("prev"),
-        )
-        spread = damping * dangling / n
-        nxt = gathered.select(
-            "v",
-            "sink",
-            (F.lit(base + spread) + F.lit(damping) * F.col("flow")).alias("rank"),
-            "prev",
-        )
-        nxt = _cut(nxt) if round_no % cut_every == 0 else nxt.persist()
-        stats = nxt.agg(
-            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("change"),
-            F.coalesce(F.sum(F.when(F.col("sink"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).collect()[0]
-        if previous is not None:
-            previous.unpersist()
-        previous = nxt
-        ranks = nxt.select("v", "rank")
-        dangling = stats["dangling"]
-        if stats["change"] < tol:
-            break
-    else:
-        steps.unpersist()
-        raise RuntimeError(f"PageRank did not converge to {tol} within {max_rounds} rounds")
-    ranks = _cut(ranks)
+        return vertices.select(F.col("src").alias("from_user"), F.lit(0.0).alias("rank"))
+    keys = ["src", "part"] if has_hubs else ["src"]
+    width = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Cached as it is partitioned for the rounds' joins, so a round shuffles only sums.
+    steps = steps.unionByName(selves).repartition(width, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+    values = vertices.select(F.col("src").alias("v"), "parts", F.lit(1.0).alias("x"), F.lit(0.0).alias("before"))
+    change, rounds = 1.0, 0
+    while change >= tol:
+        if rounds >= max_rounds:
+            steps.unpersist()
+            raise RuntimeError(f"PageRank did not converge to {tol} within {max_rounds} rounds")
+        for _ in range(rounds_a_job):
+            ranked = values.select(F.col("v").alias("src"), "x", *([F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part")] if has_hubs else []))
+            moved = steps.join(ranked.hint("shuffle_hash"), keys)
+            own = F.col("parts").isNotNull()
+            values = moved.groupBy(F.col("dst").alias("v")).agg(
+                F.max("parts").alias("parts"), (1 + damping * F.sum(F.col("w") * F.col("x"))).alias("x"), F.max(F.when(own, F.col("x"))).alias("before")
+            )
+        rounds += rounds_a_job
+        values = _cut(values)
+        total, moved_by = values.agg(F.sum("x"), F.sum(F.abs(F.col("x") - F.col("before")))).first()
+        change = moved_by / total
     steps.unpersist()
-    return ranks.select(F.col("v").alias("from_user"), F.col("rank").cast(T.DoubleType()).alias("rank"))
+    return values.select(F.col("v").alias("from_user"), (F.col("x") / total).cast(T.DoubleType()).alias("rank"))
 
 
 # Triangles ---------------------------------------------------------------------------------------
@@ -309,9 +264,8 @@ def triangle_count(kept: DataFrame, names: DataFrame) -> DataFrame:
     the degree of the hottest vertex.
     """
     pairs = _cut(simple_pairs(kept))
-    degree = pairs.select(F.col("a").alias("v")).unionAll(pairs.select(F.col("b").alias("v"))).groupBy("v").agg(
-        F.count(F.lit(1)).alias("d")
-    )
+    ends = pairs.select(F.col("a").alias("v")).unionAll(pairs.select(F.col("b").alias("v")))
+    degree = _cut(ends.groupBy("v").agg(F.count(F.lit(1)).alias("d")))
     with_deg = pairs.join(degree.select(F.col("v").alias("a"), F.col("d").alias("da")), "a").join(
         degree.select(F.col("v").alias("b"), F.col("d").alias("db")), "b"
     )
@@ -386,7 +340,7 @@ def label_propagation(kept: DataFrame, names: DataFrame, rounds: int = 5) -> Dat
                 "v", F.coalesce(F.col("b.label"), F.col("label")).alias("label")
             )
         )
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("size"))
+    sizes = _cut(labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("size")))
     return labels.join(sizes, "label").select(
         F.col("v").alias("from_user"), F.col("label").alias("community"), "size"
     )

@@ -7,12 +7,15 @@ spreads a hot sender's rows over partners before they meet.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from graphload.operators.vertices import latest_per_name
+from graphload.settings import materialise
 
 
 def user_names(users: DataFrame) -> DataFrame:
@@ -66,6 +69,42 @@ def top_senders(out_degrees: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.row_number().over(ordered).cast(T.IntegerType()).alias("rank"), "from_user", "out_edges")
 
 
+def hot_senders(kept: DataFrame, share: float = 0.01) -> DataFrame:
+    """Senders of more than ``share`` of all kept edges.
+
+    ``partitions`` is the fewest that hold the sender's edges if none may take
+    more than that share, rounded down to whole edges but at least one.
+    """
+    sent = materialise(kept.groupBy("from_user").agg(F.count(F.lit(1)).alias("out_edges")))
+    total = sent.agg(F.sum("out_edges")).first()[0] or 0
+    limit = max(1, int(Fraction(str(share)) * total))
+    return sent.where(F.col("out_edges") > limit).select(
+        "from_user",
+        "out_edges",
+        (F.col("out_edges") / F.lit(max(1, total))).alias("edge_share"),
+        F.expr(f"(out_edges + {limit - 1}) div {limit}").alias("partitions"),
+    )
+
+
+def vertex_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """For every stored vertex its edges out and in, and how many other vertices they join it to.
+
+    Edges are first folded into ordered pairs of vertices, so a hot vertex's edges
+    are counted by partner before they meet.
+    """
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    ends = F.array(
+        F.struct(F.col("src").alias("v"), F.col("dst").alias("u"), F.col("n").alias("o"), F.lit(0).cast("long").alias("i")),
+        F.struct(F.col("dst").alias("v"), F.col("src").alias("u"), F.lit(0).cast("long").alias("o"), F.col("n").alias("i")),
+    )
+    by_partner = pairs.select(F.explode(ends).alias("e")).select("e.*").groupBy("v", "u").agg(F.sum("o").alias("o"), F.sum("i").alias("i"))
+    counts = by_partner.groupBy(F.col("v").alias("vertex_id")).agg(
+        F.sum("o").alias("out_edges"), F.sum("i").alias("in_edges"), F.count_if(F.col("v") != F.col("u")).alias("partners")
+    )
+    joined = vertices.select("vertex_id", "from_user", "reg_time").join(counts, "vertex_id", "left")
+    return joined.fillna(0, ["out_edges", "in_edges", "partners"])
+
+
 def collapse_parallel_edges(kept: DataFrame) -> DataFrame:
     """One edge per ordered pair: number of kept edges and exact sums of their counters."""
     wide = T.DecimalType(38, 0)
@@ -103,7 +142,7 @@ def edge_triplets(kept: DataFrame, users: DataFrame) -> DataFrame:
     taken straight from the clean users (the same row the vertex index picks),
     without building vertex ids or keys.
     """
-    index = latest_per_name(users).select("from_user", "os", "dev_type", "reg_time")
+    index = materialise(latest_per_name(users).select("from_user", "os", "dev_type", "reg_time"))
     src = index.select(
         F.col("from_user").alias("_s"),
         F.col("os").alias("src_os"),
@@ -125,11 +164,12 @@ def approx_distinct_endpoints(edges: DataFrame, lg_config_k: int = 14) -> DataFr
     """Approximate distinct senders, receivers and names, from HyperLogLog sketches.
 
     One pass: a sketch per end, and the two sketches' union for all names.
-    With lg_config_k = 14 the relative standard error is about 0.8%.
+    With lg_config_k = 14 the relative standard error is about 0.8%. Sketches
+    ignore empty strings, which are names here, so each name gets a letter before it.
     """
     sketches = edges.agg(
-        F.hll_sketch_agg("from_user", lg_config_k).alias("s"),
-        F.hll_sketch_agg("to_user", lg_config_k).alias("r"),
+        F.hll_sketch_agg(F.concat(F.lit("n"), "from_user"), lg_config_k).alias("s"),
+        F.hll_sketch_agg(F.concat(F.lit("n"), "to_user"), lg_config_k).alias("r"),
     )
     return sketches.select(
         F.hll_sketch_estimate("s").cast("double").alias("senders"),

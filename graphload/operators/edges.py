@@ -5,7 +5,9 @@ on the 64-bit name key (a hash lookup, which can attach an edge to a
 different name that shares the key). The lookup side holds one row per name
 or key, so a join never multiplies edges, and it grows with the users: no
 broadcast hint is given, and adaptive execution picks a broadcast or a
-shuffle join from the measured size and splits a hot sender's partition.
+shuffle join from the measured size. The lookup side is materialised first:
+adaptive execution splits a hot sender's rows over several tasks only if no
+aggregate on the join key feeds the join.
 
 An end is known when a clean user has that name (or key). Reasons for
 skipping, first match wins: reserved_name (either end is 'dummy'),
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphload.functions.keys import SENTINEL_KEY, name_key
-from graphload.settings import checkpoint_dir
+from graphload.settings import materialise
 from graphload.schema import (
     EDGE_COLUMNS,
     REASON_MISSING_BOTH,
@@ -52,8 +54,8 @@ def lookup_end(edges: DataFrame, table: DataFrame, on: str, prefix: str) -> Data
 
 
 def known_names(users: DataFrame) -> DataFrame:
-    """Distinct clean user names, as a lookup table."""
-    return users.select(F.col("from_user").alias("_lookup")).distinct().withColumn("known", F.lit(True))
+    """Distinct clean user names, as a materialised lookup table."""
+    return materialise(users.select(F.col("from_user").alias("_lookup")).distinct()).withColumn("known", F.lit(True))
 
 
 def flag_ends(edges: DataFrame, names: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def drop_dangling_edges(edges: DataFrame, users: DataFrame) -> DataFrame:
     Written as two left-semi joins after the reserved-name filter, so the
     filter reaches the scan and each join emits at most one row per edge.
     """
-    names = users.select(F.col("from_user").alias("_name")).distinct()
+    names = known_names(users).select(F.col("_lookup").alias("_name"))
     live = edges.where((F.col("from_user") != SENTINEL_NAME) & (F.col("to_user") != SENTINEL_NAME))
     by_src = live.join(names, live["from_user"] == names["_name"], "left_semi")
     return by_src.join(names, by_src["to_user"] == names["_name"], "left_semi").select(*EDGE_COLUMNS)
@@ -102,6 +104,7 @@ def resolve_endpoints(edges: DataFrame, index: DataFrame) -> DataFrame:
     A miss resolves to the index entry of 'dummy' (the sentinel, or a real
     user of that name), so the row count is unchanged.
     """
+    index = materialise(index.select("from_user", "vertex_id"))
     table = index.select(F.col("from_user").alias("_lookup"), "vertex_id")
     fallback = index.where(F.col("from_user") == SENTINEL_NAME).select("vertex_id").scalar()
     resolved = lookup_end(lookup_end(edges, table, "from_user", "src"), table, "to_user", "dst")
@@ -135,17 +138,17 @@ def key_resolution(edges: DataFrame, key_index: DataFrame) -> DataFrame:
     )
     # Both ends are looked up in this table; it is written once to the
     # checkpoint folder so the names are hashed once, not once per end.
-    checkpoint_dir(edges.sparkSession)
-    return table.checkpoint(eager=True)
+    return materialise(table)
 
 
-def resolve_endpoints_by_key(edges: DataFrame, key_index: DataFrame, resolution: DataFrame | None = None) -> DataFrame:
+def resolve_endpoints_by_key(edges: DataFrame, key_index: DataFrame) -> DataFrame:
     """Both ends looked up by name key; a hit may carry another name that shares the key.
 
     Misses fall back to the index entry of the key of 'dummy'. The keys are
     computed on the distinct end names only and joined back by name.
     """
-    table = resolution if resolution is not None else key_resolution(edges, key_index)
+    key_index = materialise(key_index.select("vertex_key", "vertex_id", "from_user"))
+    table = key_resolution(edges, key_index)
     fallback = key_index.where(F.col("vertex_key") == F.lit(SENTINEL_KEY))
     fallback_id = fallback.select("vertex_id").scalar()
     fallback_name = fallback.select("from_user").scalar()

@@ -20,12 +20,28 @@ from graphload.operators.vertices import WINNER_ORDER
 from graphload.schema import EDGE_COLUMNS, USER_COLUMNS
 
 
-def skip_reason_summary(by_name: DataFrame, by_key: DataFrame) -> DataFrame:
-    """Skipped edges per (match, reason), from the skipped rows of both matchings."""
-    tagged = by_name.select(F.lit("name").alias("match"), "reason").unionAll(
-        by_key.select(F.lit("key").alias("match"), "reason")
+def _both_outcomes(users: DataFrame, resolved_by_key: DataFrame) -> DataFrame:
+    """The edges' own columns, the names that key matching attaches, and both outcomes."""
+    by_key = resolved_by_key.select(
+        *EDGE_COLUMNS,
+        key_outcome(resolved_by_key).alias("key_outcome"),
+        F.col("src_name").alias("key_src_name"),
+        F.col("dst_name").alias("key_dst_name"),
+    )
+    flagged = flag_ends(by_key, known_names(users))
+    return flagged.select("*", name_outcome(flagged).alias("name_outcome"))
+
+
+def skip_reason_summary(users: DataFrame, resolved_by_key: DataFrame) -> DataFrame:
+    """Skipped edges per (match, reason) under both matchings, from one pass over the edges."""
+    outcomes = F.explode(
+        F.array(
+            F.struct(F.lit("name").alias("match"), F.col("name_outcome").alias("reason")),
+            F.struct(F.lit("key").alias("match"), F.col("key_outcome").alias("reason")),
+        )
     )
-    return tagged.groupBy("match", "reason").agg(F.count(F.lit(1)).alias("edges"))
+    tagged = _both_outcomes(users, resolved_by_key).select(outcomes.alias("o")).select("o.*")
+    return tagged.where("reason != 'kept'").groupBy("match", "reason").agg(F.count(F.lit(1)).alias("edges"))
 
 
 def key_collisions(users: DataFrame, edges: DataFrame) -> DataFrame:
@@ -52,22 +68,14 @@ def key_collisions(users: DataFrame, edges: DataFrame) -> DataFrame:
     return grouped.select("vertex_key", "names", "registered")
 
 
-def match_mode_diff(edges: DataFrame, users: DataFrame, resolved_by_key: DataFrame) -> DataFrame:
+def match_mode_diff(users: DataFrame, resolved_by_key: DataFrame) -> DataFrame:
     """Clean edges whose outcome differs between name and key matching, or that key matching
     keeps but attaches to a different name.
 
-    ``resolved_by_key`` is resolve_endpoints_by_key over the same clean edges.
-    Both outcomes are computed for each edge row; the two resolutions are
-    joined by a row identity assigned once to the clean edges.
+    ``resolved_by_key`` is resolve_endpoints_by_key over the clean edges. The
+    outcome by name is added to each of its rows, so no edges are joined to edges.
     """
-    by_key = resolved_by_key.select(
-        *EDGE_COLUMNS,
-        key_outcome(resolved_by_key).alias("key_outcome"),
-        F.col("src_name").alias("key_src_name"),
-        F.col("dst_name").alias("key_dst_name"),
-    )
-    flagged = flag_ends(by_key, known_names(users))
-    both = flagged.select("*", name_outcome(flagged).alias("name_outcome"))
+    both = _both_outcomes(users, resolved_by_key)
     differs = (F.col("name_outcome") != F.col("key_outcome")) | (
         (F.col("key_outcome") == "kept")
         & ((F.col("key_src_name") != F.col("from_user")) | (F.col("key_dst_name") != F.col("to_user")))

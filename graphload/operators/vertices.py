@@ -223,6 +223,25 @@ def vertex_index(vertices: DataFrame) -> DataFrame:
     )
 
 
+def name_index(users: DataFrame) -> DataFrame:
+    """(from_user, vertex_id) of vertex_index, straight from the clean users.
+
+    The winner's id follows from its distinct row and the number of copies, so
+    neither the copies nor the name keys are computed.
+    """
+    rows = users.groupBy(*USER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    won = rows.groupBy("from_user").agg(F.max(F.struct(*WINNER_ORDER, "copies")).alias("w"))
+    named = won.select("from_user", *[F.col(f"w.{c}").alias(c) for c in (*WINNER_ORDER, "copies")])
+    # Of equal rows the greatest id wins, and ids are compared as text: 9 comes after 25.
+    last = F.col("copies").cast("string")
+    nines = F.repeat(F.lit("9"), F.length(last) - 1)
+    ids = named.select("from_user", F.concat_ws(":", row_digest(*USER_COLUMNS), F.greatest(last, nines)).alias("vertex_id"))
+    reserved = users.sparkSession.createDataFrame([(SENTINEL_ROW[0], SENTINEL_VERTEX_ID)], "from_user string, vertex_id string")
+    is_user = F.col("vertex_id") != SENTINEL_VERTEX_ID
+    both = ids.unionByName(reserved).groupBy("from_user").agg(F.max(F.struct(is_user.alias("real"), "vertex_id")).alias("w"))
+    return both.select("from_user", "w.vertex_id")
+
+
 def vertex_index_by_key(vertices: DataFrame) -> DataFrame:
     """One row per name key: the key's winning vertex, as a hash-keyed lookup keeps it.
 
@@ -259,6 +278,7 @@ __all__ = [
     "expand_copies",
     "is_sentinel",
     "latest_per_name",
+    "name_index",
     "sentinel_vertex",
     "vertex_index",
     "vertex_index_by_key",

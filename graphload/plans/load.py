@@ -9,10 +9,10 @@ Order and consistency:
   stored src and dst is a stored vertex and all edges of one name point at
   the same vertex.
 * Every table is overwritten and every id is deterministic, so a rerun gives
-  the same tables. A small state folder records, per phase, which inputs a
-  finished phase was built from; ``resume=True`` skips phases that finished
-  for the same inputs and redoes the rest (a phase stopped half way has no
-  completion mark, so it is rewritten whole).
+  the same tables. A small state folder notes which input files, by name, size
+  and time, a finished phase was built from; ``resume=True`` skips phases that
+  finished for the same inputs and redoes the rest. A phase stopped half way has
+  no note, and appending to a table voids them.
 
 Kept and skipped edges come from one resolution of the edges; it is
 persisted once (serialised to executor disks) and feeds both writes, instead
@@ -21,8 +21,7 @@ of shuffling the whole edge table through the two lookups a second time.
 
 from __future__ import annotations
 
-import hashlib
-import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -35,7 +34,6 @@ from graphload.operators.edges import (
     NAME,
     lookup_end,
     key_outcome,
-    key_resolution,
     resolve_endpoints_by_key,
     skip_reason,
 )
@@ -52,17 +50,18 @@ from graphload.schema import (
     SKIPPED_TABLE,
     VERTEX_TABLE,
 )
+from graphload.sources.files import fingerprint, read_text, write_text
 from graphload.sources.sinks import (
+    phase_path,
     read_table,
     table_exists,
     write_edges,
     write_skipped,
     write_vertices,
 )
+from graphload.settings import materialise
 from graphload.sources.tables import Source, scan_edges, scan_users
 
-STATE_FOLDER = "_load_state"
-
 
 @dataclass
 class Graph:
@@ -73,10 +72,21 @@ class Graph:
     skipped: DataFrame
 
 
-def resolve_for_load(edges: DataFrame, vertices: DataFrame, match: str = NAME) -> DataFrame:
-    """Clean edges with src, dst (NULL when unresolved) and outcome ('kept' or a skip reason)."""
+def name_lookup(vertices: DataFrame) -> DataFrame:
+    """The vertex of every name among stored vertices, materialised for the joins."""
+    return materialise(vertex_index(vertices).select(F.col("from_user").alias("_lookup"), "vertex_id"))
+
+
+def resolve_for_load(
+    edges: DataFrame, vertices: DataFrame, match: str = NAME, lookup: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Clean edges with src, dst (NULL when unresolved) and outcome ('kept' or a skip reason).
+
+    ``lookup`` is a name_lookup made earlier, for callers that resolve many
+    batches by name; ``keep`` names more columns of theirs to carry along.
+    """
     if match == NAME:
-        index = vertex_index(vertices).select(F.col("from_user").alias("_lookup"), "vertex_id")
+        index = lookup or name_lookup(vertices)
         resolved = lookup_end(lookup_end(edges, index, "from_user", "src"), index, "to_user", "dst")
         src_hit = F.col("src_vertex_id").isNotNull()
         dst_hit = F.col("dst_vertex_id").isNotNull()
@@ -85,13 +95,13 @@ def resolve_for_load(edges: DataFrame, vertices: DataFrame, match: str = NAME) -
         )
         return resolved.select(
             *EDGE_COLUMNS,
+            *keep,
             F.col("src_vertex_id").alias("src"),
             F.col("dst_vertex_id").alias("dst"),
             F.coalesce(reason, F.lit("kept")).alias("outcome"),
         )
     if match == KEY:
-        key_index = vertex_index_by_key(vertices)
-        resolved = resolve_endpoints_by_key(edges, key_index, key_resolution(edges, key_index))
+        resolved = resolve_endpoints_by_key(edges, vertex_index_by_key(vertices))
         return resolved.select(*EDGE_COLUMNS, "src", "dst", key_outcome(resolved).alias("outcome"))
     raise ValueError(f"match must be {NAME!r} or {KEY!r}, not {match!r}")
 
@@ -110,41 +120,6 @@ def graph_counts(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
-def _fingerprint(*frames: DataFrame, extra: str = "") -> str:
-    files = sorted(f for df in frames for f in df.inputFiles())
-    return hashlib.sha1(json.dumps([files, extra]).encode("utf-8")).hexdigest()
-
-
-def _state_path(spark: SparkSession, target: str, phase: str):
-    jvm = spark.sparkContext._jvm
-    return jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{STATE_FOLDER}/{phase}")
-
-
-def _read_state(spark: SparkSession, target: str, phase: str) -> str | None:
-    path = _state_path(spark, target, phase)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    stream = fs.open(path)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
-def _write_state(spark: SparkSession, target: str, phase: str, value: str) -> None:
-    path = _state_path(spark, target, phase)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(path, True)
-    try:
-        out.write(bytearray(value.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def load_graph(
     spark: SparkSession,
     users_source: Source,
@@ -166,28 +141,30 @@ def load_graph(
     users = user_records(raw_users)
     edges = edge_records(raw_edges)
 
-    vertex_print = _fingerprint(raw_users)
-    edge_print = _fingerprint(raw_users, raw_edges, extra=f"{match}:{cluster}")
+    vertex_print = fingerprint(raw_users)
+    edge_print = fingerprint(raw_users, raw_edges, extra=f"{match}:{cluster}")
 
-    vertices_done = (
-        resume
-        and _read_state(spark, target, "vertices") == vertex_print
-        and table_exists(spark, target, VERTEX_TABLE)
-    )
+    def done(phase: str, inputs: str | None) -> bool:
+        return resume and inputs is not None and read_text(spark, phase_path(target, phase)) == inputs
+
+    def note(phase: str, text: str | None) -> None:
+        write_text(spark, phase_path(target, phase), text or "unknown inputs")
+
+    vertices_done = done("vertices", vertex_print) and table_exists(spark, target, VERTEX_TABLE)
     if not vertices_done:
-        _write_state(spark, target, "edges", "pending")
-        _write_state(spark, target, "vertices", "pending")
+        note("edges", "pending")
+        note("vertices", "pending")
         write_vertices(add_sentinel_vertex(vertex_rows(users)), target, "overwrite")
-        _write_state(spark, target, "vertices", vertex_print)
+        note("vertices", vertex_print)
 
     edges_done = (
         vertices_done
-        and _read_state(spark, target, "edges") == edge_print
+        and done("edges", edge_print)
         and table_exists(spark, target, EDGE_TABLE)
         and table_exists(spark, target, SKIPPED_TABLE)
     )
     if not edges_done:
-        _write_state(spark, target, "edges", "pending")
+        note("edges", "pending")
         stored = read_table(spark, target, VERTEX_TABLE)
         resolved = resolve_for_load(edges, stored, match).persist(StorageLevel.DISK_ONLY)
         try:
@@ -199,7 +176,7 @@ def load_graph(
             )
         finally:
             resolved.unpersist()
-        _write_state(spark, target, "edges", edge_print)
+        note("edges", edge_print)
     return graph_counts(spark, target)
 
 

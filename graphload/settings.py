@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROOT_CONF = "spark.graphload.root"
 
@@ -25,6 +25,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        _refuse_local_default(spark, "spark.checkpoint.dir")
         configured = graph_root(spark).rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -35,9 +36,17 @@ def graph_root(spark: SparkSession) -> str:
     root = spark.conf.get(ROOT_CONF, None)
     if root:
         return root.rstrip("/")
+    _refuse_local_default(spark, ROOT_CONF)
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/graphload"
 
 
+def _refuse_local_default(spark: SparkSession, wanted: str) -> None:
+    """On a cluster, Spark's own default for the warehouse is a folder that other machines don't see."""
+    local_run = spark.sparkContext.master.split("[")[0] == "local"
+    if not local_run and "spark.sql.warehouse.dir" not in dict(spark.sparkContext.getConf().getAll()):
+        raise ValueError(f"set {wanted} or spark.sql.warehouse.dir to a folder that all machines share")
+
+
 def job_target(spark: SparkSession, job: str, source: str) -> str:
     """Default target folder of a job over one input folder: stable across reruns."""
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
@@ -54,3 +63,14 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Rows written once to the shared checkpoint folder, with their lineage cut.
+
+    A lookup table that several joins read is computed once. As no aggregate
+    stands above it any more, adaptive execution can split a key that very many
+    rows on the other side have.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -2,10 +2,11 @@
 side table of skipped edges, stored as Parquet under one target folder.
 
 Writers bind by name: they select the table's columns in their fixed order, so
-no value can land in another column. ``overwrite`` replaces the table (Spark
-removes the old files as part of the write, so a rerun gives the same table);
-``append`` adds files next to the existing ones and, through Spark's commit
-protocol, leaves the earlier content readable when the job fails.
+no value can land in another column. ``overwrite`` writes a new version folder,
+and a table is its newest version that was written to the end. So a write that
+fails, and one that runs while the table is being read, leaves the earlier
+version readable. Earlier versions stay until somebody removes them. ``append``
+adds files to the newest version, all at once when the job ends.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.operators.layout import cluster_edges
+from graphload.operators.layout import cluster_for_write
+from graphload.sources.files import exists, names_in, write_text
 from graphload.schema import (
     EDGE_LABEL,
     EDGE_TABLE,
@@ -40,28 +42,67 @@ def table_path(target: str, table: str) -> str:
     return f"{target.rstrip('/')}/{table}"
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return sorted(n for n in names_in(spark, path) if n.startswith("version-"))
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of a table's newest complete version. Spark marks a folder when all of it is written."""
+    for name in reversed(_versions(spark, path)):
+        if exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return None
+
+
 def _write(df: DataFrame, path: str, mode: str) -> None:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    df.write.mode(mode).parquet(path)
+    spark = df.sparkSession
+    current = current_version(spark, path)
+    if mode == "append" and current:
+        df.write.mode("append").parquet(current)
+        return
+    last = max((int(n.removeprefix("version-")) for n in _versions(spark, path)), default=0)
+    df.write.parquet(f"{path}/version-{last + 1:08d}")
+
+
+def read_side_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stored table's newest complete version."""
+    current = current_version(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"there is no complete table in {path}")
+    # Streams keep their batches in folders of their own inside the version.
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(current)
 
 
 def read_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     """A stored graph table, read back with its fixed schema."""
-    return spark.read.schema(TABLE_DDL[table]).parquet(table_path(target, table))
+    return read_side_table(spark, table_path(target, table), TABLE_DDL[table])
 
 
 def table_exists(spark: SparkSession, target: str, table: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(target, table))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path) and fs.exists(jvm.org.apache.hadoop.fs.Path(table_path(target, table) + "/_SUCCESS"))
+    return current_version(spark, table_path(target, table)) is not None
+
+
+def phase_path(target: str, phase: str) -> str:
+    """Where a load notes which inputs a finished phase was built from."""
+    return f"{target.rstrip('/')}/_load_state/{phase}"
+
+
+def _write_graph_table(df: DataFrame, target: str, table: str, mode: str) -> DataFrame:
+    """Write a table of the graph. Added rows make it differ from what a load left, so the load's notes are void."""
+    spark = df.sparkSession
+    if mode == "append":
+        for phase in ("vertices", "edges"):
+            if exists(spark, phase_path(target, phase)):
+                write_text(spark, phase_path(target, phase), "changed")
+    _write(df, table_path(target, table), mode)
+    return read_table(spark, target, table)
 
 
 def write_vertices(vertices: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:
     """Store vertex rows in graph_user and return what the table then holds."""
-    _write(vertices.select(*VERTEX_COLUMNS), table_path(target, VERTEX_TABLE), mode)
-    return read_table(vertices.sparkSession, target, VERTEX_TABLE)
+    return _write_graph_table(vertices.select(*VERTEX_COLUMNS), target, VERTEX_TABLE, mode)
 
 
 def edge_table_rows(edges: DataFrame) -> DataFrame:
@@ -75,35 +116,49 @@ def write_edges(edges: DataFrame, target: str, mode: str = "overwrite", cluster:
     With ``cluster`` each sender's edges are contiguous within a file.
     """
     rows = edge_table_rows(edges)
-    _write(cluster_edges(rows, enabled=cluster), table_path(target, EDGE_TABLE), mode)
-    return read_table(edges.sparkSession, target, EDGE_TABLE)
+    return _write_graph_table(cluster_for_write(rows) if cluster else rows, target, EDGE_TABLE, mode)
 
 
 def write_skipped(skipped: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:
     """Store skipped edges with their reason and return what the side table then holds."""
-    _write(skipped.select(*SKIPPED_COLUMNS), table_path(target, SKIPPED_TABLE), mode)
-    return read_table(skipped.sparkSession, target, SKIPPED_TABLE)
+    return _write_graph_table(skipped.select(*SKIPPED_COLUMNS), target, SKIPPED_TABLE, mode)
 
 
 def write_side_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Store any report (such as a quarantine) and return it read back."""
     _write(df, path, mode)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return read_side_table(df.sparkSession, path, df.schema)
+
+
+def ensure_table(spark: SparkSession, target: str, table: str) -> None:
+    """Store an empty table if there is none."""
+    if not table_exists(spark, target, table):
+        _write(spark.createDataFrame([], TABLE_DDL[table]), table_path(target, table), "overwrite")
+
+
+def write_batch(df: DataFrame, target: str, table: str, name: str) -> None:
+    """Store a stream's batch in the table, in place of what an earlier attempt at it has left."""
+    current = current_version(df.sparkSession, table_path(target, table))
+    df.write.mode("overwrite").parquet(f"{current}/batch-{name}")
 
 
 def create_graph_tables(spark: SparkSession, target: str, database: str | None = None) -> DataFrame:
-    """Register the three graph tables in the catalog over the target folder.
+    """Register the three graph tables in the catalog over their newest versions.
 
-    Returns one row per (table, column, type) as declared.
+    A table that has no rows yet is stored empty first. Run it again after an
+    overwrite to move the catalog on. Returns one row per (table, column, type).
     """
     prefix = f"{database}." if database else ""
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table, ddl in TABLE_DDL.items():
+        ensure_table(spark, target, table)
+        current = current_version(spark, table_path(target, table))
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {prefix}{table} ({ddl}) USING parquet "
-            f"LOCATION '{table_path(target, table)}'"
+            f"OPTIONS (recursiveFileLookup 'true') LOCATION '{current}'"
         )
+        spark.sql(f"ALTER TABLE {prefix}{table} SET LOCATION '{current}'")
     declared = [
         (table, col.split(" ")[0], col.split(" ")[1])
         for table, ddl in TABLE_DDL.items()

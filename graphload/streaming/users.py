@@ -1,62 +1,46 @@
 """Continuous user merge: later user rows arrive as a stream of files and
 update the current user table, one row per name, by latest registration.
 
-The current table is partitioned into hash buckets of the name. A
-micro-batch reduces its rows to one winner per name, and only the buckets it
-touches are rewritten with the winners of (old rows + batch winners). The
-merge is a maximum, so it is order-independent and idempotent: a late row
-with an older time changes nothing, and replaying a batch after a restart
-gives the same table. The starting table is merged in the same way before
-the stream starts, so it can be merged again on a restart without harm.
+A micro-batch stores its own winners, one row per name, in a folder of its own.
+When no more files are waiting, all winners are merged into the current table,
+which then gets a new version. So no micro-batch rewrites the table. The merge is
+a maximum, so its order doesn't matter and merging a batch twice changes nothing:
+whatever a stop leaves undone, the next run does.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from graphload.operators.clean import user_records
 from graphload.operators.vertices import latest_per_name
 from graphload.schema import USER_COLUMNS
-from graphload.settings import remove_own_folder, scratch_path
+from graphload.sources.files import names_in, read_text, write_text
+from graphload.sources.sinks import current_version, read_side_table, write_side_table
 from graphload.sources.tables import Source, scan_users
 
 RAW_USER_DDL = "from_user string, os string, dev_type string, reg_time string, no_h2h bigint, no_tl bigint"
+USER_DDL = "from_user string, os string, dev_type string, reg_time bigint, no_h2h bigint, no_tl bigint"
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("from_user"), F.lit(buckets)).cast("int")
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def merge_into_user_table(spark: SparkSession, rows: DataFrame, table_path: str, buckets: int) -> None:
-    """Merge clean user rows into the bucketed current table, rewriting only touched buckets."""
-    winners = latest_per_name(rows).withColumn("bucket", _bucket(buckets))
-    if _path_exists(spark, table_path):
-        touched = winners.select("bucket").distinct()
-        current = spark.read.parquet(table_path).join(touched, "bucket", "left_semi")
-        merged_rows = current.select(*USER_COLUMNS).unionByName(winners.select(*USER_COLUMNS))
-    else:
-        merged_rows = winners.select(*USER_COLUMNS)
-    staging = scratch_path(spark, "user-merge")
-    latest_per_name(merged_rows).withColumn("bucket", _bucket(buckets)).write.parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_path)
-    )
-    remove_own_folder(spark, staging)
+def merge_waiting_batches(spark: SparkSession, start: Source, table_path: str, batches: str) -> None:
+    """Merge the batches that aren't in the current table yet into a new version of it."""
+    merged = int(read_text(spark, f"{batches}/merged") or -1)
+    waiting = sorted(int(n.removeprefix("batch-")) for n in names_in(spark, batches) if n.startswith("batch-"))
+    waiting = [k for k in waiting if k > merged]
+    is_new = current_version(spark, table_path) is None
+    if not waiting and not is_new:
+        return
+    rows = user_records(scan_users(spark, start)) if is_new else read_user_table(spark, table_path)
+    if waiting:
+        rows = rows.unionByName(spark.read.schema(USER_DDL).parquet(*[f"{batches}/batch-{k}" for k in waiting]))
+    write_side_table(latest_per_name(rows).select(*USER_COLUMNS), table_path)
+    if waiting:
+        write_text(spark, f"{batches}/merged", str(waiting[-1]))
 
 
 def read_user_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*USER_COLUMNS)
+    return read_side_table(spark, table_path, USER_DDL)
 
 
 def stream_user_upserts(
@@ -65,12 +49,15 @@ def stream_user_upserts(
     update_source: str,
     table_path: str,
     checkpoint: str,
-    buckets: int = 64,
     files_per_batch: int | None = None,
     file_glob: str | None = None,
 ) -> DataFrame:
-    """Seed the current table from ``start``, then merge the update stream; returns the current table."""
-    merge_into_user_table(spark, user_records(scan_users(spark, start)), table_path, buckets)
+    """Merge all waiting updates into the current table, which begins with ``start``; returns it.
+
+    Files that the stream has read must not change; start with a new table and
+    checkpoint if they do.
+    """
+    batches = f"{checkpoint.rstrip('/')}-batches"
     reader = spark.readStream.schema(RAW_USER_DDL)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -78,14 +65,15 @@ def stream_user_upserts(
         reader = reader.option("pathGlobFilter", file_glob)
     stream = user_records(reader.parquet(update_source))
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into_user_table(spark, batch, table_path, buckets)
+    def store_winners(batch: DataFrame, batch_id: int) -> None:
+        latest_per_name(batch).write.mode("overwrite").parquet(f"{batches}/batch-{batch_id}")
 
     query = (
-        stream.writeStream.foreachBatch(merge_batch)
+        stream.writeStream.foreachBatch(store_winners)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    merge_waiting_batches(spark, start, table_path, batches)
     return read_user_table(spark, table_path)

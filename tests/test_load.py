@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from graphload.plans import load as L
@@ -7,6 +8,7 @@ from graphload.plans import merge as M
 from graphload.operators import clean
 from graphload.schema import EDGE_TABLE, SKIPPED_TABLE, VERTEX_TABLE
 from graphload.sources import sinks
+from graphload.sources.files import write_text
 
 from conftest import USER_DDL, rows
 
@@ -52,17 +54,17 @@ def test_resume_repairs_any_partial_state(spark, workdir, raw_users, raw_edges):
     # Stopped after the vertices, with edges and skipped rows of an older run left behind.
     target = f"{workdir}/partial"
     L.load_graph(spark, users, edges, target)
-    L._write_state(spark, target, "edges", "pending")
+    write_text(spark, sinks.phase_path(target, "edges"), "pending")
     stale = spark.createDataFrame([("x", "y", 1, 1, 1)], "from_user string, to_user string, no_h2h bigint, "
                                   "no_likes bigint, no_cbg bigint")
     sinks.write_skipped(stale.withColumn("reason", F.lit("missing_both")), target, "append")
     assert tuple(L.load_graph(spark, users, edges, target, resume=True).collect()[0]) == (7, 5, 5)
     assert _stored(spark, target) == expected
 
-    # Stopped during the vertex write: the vertex table has no completion mark.
+    # Stopped during the vertex write: the newest version has no completion mark.
     target2 = f"{workdir}/partial2"
     L.load_graph(spark, users, edges, target2)
-    os.remove(f"{target2}/{VERTEX_TABLE}/_SUCCESS")
+    os.remove(f"{sinks.current_version(spark, sinks.table_path(target2, VERTEX_TABLE))}/_SUCCESS")
     assert tuple(L.load_graph(spark, users, edges, target2, resume=True).collect()[0]) == (7, 5, 5)
     assert _stored(spark, target2) == expected
 
@@ -128,14 +130,54 @@ def test_merge_and_change_set(spark, raw_users):
     assert rows(M.upsert_users(batch, current)) == rows(M.upsert_users(current, batch))
 
 
-def test_reresolve_skipped_edges(spark, raw_users, raw_edges):
-    from graphload.operators.edges import skipped_edges
+def test_recovered_edges_move_to_the_edge_table(spark, workdir, raw_users, raw_edges):
+    users, edges = _tables(spark, workdir, raw_users, raw_edges)
+    target = f"{workdir}/g"
+    L.load_graph(spark, users, edges, target)
+    before = L.stored_graph(spark, target)
+    total = before.edges.count() + before.skipped.count()
+    later = clean.user_records(spark.createDataFrame([("ghost", None, None, None, None, None), ("dummy", None, None, None, None, None)], USER_DDL))
+    back = M.recover_skipped_edges(spark, target, later, "b2")
+    expected = [("alice", "ghost", "missing_target"), ("ghost", "bob", "missing_source")]
+    assert rows(back, "from_user", "to_user", "reason") == expected
+    after = L.stored_graph(spark, target)
+    assert after.edges.count() + after.skipped.count() == total
+    assert after.edges.count() == before.edges.count() + 2
+    assert set(rows(after.edges, "from_user", "to_user")) >= {pair[:2] for pair in expected}
+    ids = {r["vertex_id"] for r in after.vertices.collect()}
+    assert all(r["src"] in ids and r["dst"] in ids for r in after.edges.collect())
+
 
+def test_resume_notices_replaced_inputs_and_appends(spark, workdir, raw_users, raw_edges):
+    users, edges = _tables(spark, workdir, raw_users, raw_edges)
+    target = f"{workdir}/g"
+    L.load_graph(spark, users, edges, target)
+    expected = _stored(spark, target)
+    sinks.write_vertices(L.stored_graph(spark, target).vertices, target, "append")
+    L.load_graph(spark, users, edges, target, resume=True)
+    assert _stored(spark, target) == expected
+    # The same file names with other rows.
+    old = [n for n in os.listdir(users) if n.startswith("part-")]
+    raw_users.where("from_user = 'alice'").coalesce(1).write.parquet(f"{workdir}/other")
+    new = next(n for n in os.listdir(f"{workdir}/other") if n.startswith("part-"))
+    for name in old:
+        with open(f"{workdir}/other/{new}", "rb") as source, open(f"{users}/{name}", "wb") as to:
+            to.write(source.read())
+        with open(f"{users}/.{name}.crc", "wb") as to, open(f"{workdir}/other/.{new}.crc", "rb") as source:
+            to.write(source.read())
+    assert L.load_graph(spark, users, edges, target, resume=True).first()["vertices"] == len(old) + 1
+
+
+def test_overwrites_leave_earlier_rows_readable(spark, workdir, raw_users):
     users = clean.user_records(raw_users)
-    skipped = skipped_edges(clean.edge_records(raw_edges), users)
-    later = clean.user_records(spark.createDataFrame([("ghost", None, None, None, None, None)], USER_DDL))
-    back = M.reresolve_skipped_edges(skipped, users.unionByName(later))
-    assert rows(back, "from_user", "to_user", "reason") == [
-        ("alice", "ghost", "missing_target"),
-        ("ghost", "bob", "missing_source"),
-    ]
+    from graphload.operators.vertices import vertex_rows
+
+    vertices = vertex_rows(users)
+    first = sinks.write_vertices(vertices, workdir)
+    broken = vertices.withColumn("os", F.raise_error(F.lit("made up for the test")))
+    with pytest.raises(Exception, match="made up for the test"):
+        sinks.write_vertices(broken, workdir)
+    assert sinks.read_table(spark, workdir, VERTEX_TABLE).count() == 6
+    sinks.write_vertices(vertices.limit(2), workdir)
+    assert first.count() == 6
+    assert sinks.read_table(spark, workdir, VERTEX_TABLE).count() == 2

@@ -1,11 +1,14 @@
 from pyspark.sql import functions as F
 
+from graphload import jobs
 from graphload.operators import clean
 from graphload.operators.edges import drop_dangling_edges
 from graphload.operators.vertices import add_sentinel_vertex, latest_per_name, vertex_rows
+from graphload.plans.load import stored_graph
 from graphload.sources import sinks
+from graphload.sources.files import write_text
 from graphload.streaming.edges import stream_edge_load, stream_skipped_edges
-from graphload.streaming.users import stream_user_upserts
+from graphload.streaming.users import merge_waiting_batches, read_user_table, stream_user_upserts
 
 from conftest import USER_DDL, rows
 
@@ -71,7 +74,49 @@ def test_user_stream_merges_late_rows_and_restarts(spark, workdir, raw_users):
     later.repartition(2).write.parquet(updates)
     table = f"{workdir}/current"
     checkpoint = f"{workdir}/ck"
-    first = rows(stream_user_upserts(spark, start, updates, table, checkpoint, buckets=4, files_per_batch=1))
-    again = rows(stream_user_upserts(spark, start, updates, table, checkpoint, buckets=4, files_per_batch=1))
+    first = rows(stream_user_upserts(spark, start, updates, table, checkpoint, files_per_batch=1))
+    again = rows(stream_user_upserts(spark, start, updates, table, checkpoint, files_per_batch=1))
     expected = rows(latest_per_name(clean.user_records(raw_users).unionByName(clean.user_records(later))))
     assert first == expected == again
+
+
+def test_edge_stream_fills_the_graph_tables_even_without_kept_edges(spark, workdir, raw_users, raw_edges):
+    target = f"{workdir}/graph"
+    sinks.write_vertices(add_sentinel_vertex(vertex_rows(clean.user_records(raw_users))), target)
+    raw_edges.where("to_user = 'nobody'").write.parquet(f"{workdir}/unknown")
+    assert stream_edge_load(spark, f"{workdir}/unknown", target, f"{workdir}/ck1").count() == 0
+    raw_edges.write.parquet(f"{workdir}/all")
+    stream_edge_load(spark, f"{workdir}/all", target, f"{workdir}/ck2")
+    graph = stored_graph(spark, target)
+    assert (graph.edges.count(), graph.skipped.count()) == (5, 6)
+
+
+def test_user_stream_stopped_before_the_merge(spark, workdir, raw_users):
+    raw_users.write.parquet(f"{workdir}/start")
+    raw_users.where("from_user = 'alice'").withColumn("reg_time", F.lit("2016-09-01 00:00:00")).write.parquet(f"{workdir}/updates")
+    args = (f"{workdir}/start", f"{workdir}/updates", f"{workdir}/current", f"{workdir}/ck")
+    expected = rows(stream_user_upserts(spark, *args))
+    # The stream has processed its files, but neither the table nor the note of the merge was written.
+    again = f"{workdir}/again"
+    write_text(spark, f"{workdir}/ck-batches/merged", "-1")
+    merge_waiting_batches(spark, args[0], again, f"{workdir}/ck-batches")
+    assert rows(read_user_table(spark, again)) == expected
+    # Stopped after the table was written: merging the same batches again changes nothing.
+    write_text(spark, f"{workdir}/ck-batches/merged", "-1")
+    assert rows(stream_user_upserts(spark, args[0], args[1], again, args[3])) == expected
+
+
+def test_stream_jobs_start_over_when_their_inputs_are_replaced(spark, workdir, raw_users, raw_edges):
+    spark.conf.set("spark.graphload.root", f"{workdir}/root")
+    try:
+        for name, table in (("app_users", raw_users), ("user_interactions", raw_edges), ("user_updates", raw_users.limit(1))):
+            table.write.parquet(f"{workdir}/{name}.parquet")
+        assert jobs.stream_edge_load(spark, workdir).count() == 5
+        assert jobs.stream_edge_load(spark, workdir).count() == 5
+        assert jobs.stream_user_upserts(spark, workdir).count() == 5
+        raw_edges.where("to_user = 'bob'").write.mode("overwrite").parquet(f"{workdir}/user_interactions.parquet")
+        assert jobs.stream_edge_load(spark, workdir).count() == 2
+        raw_users.where("from_user = 'bob'").write.mode("overwrite").parquet(f"{workdir}/app_users.parquet")
+        assert jobs.stream_user_upserts(spark, workdir).count() == 2
+    finally:
+        spark.conf.unset("spark.graphload.root")
