@@ -323,6 +323,13 @@ def collapse_parallel_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collapse(kept_edges(spark, tables_dir))
 
 
+def suggest_contacts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """People that each user doesn't write to yet, though their closest contacts' closest contacts do."""
+    from graphload.operators.degrees import suggest_contacts as suggest
+
+    return suggest(kept_edges(spark, tables_dir), k)
+
+
 def reciprocal_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from graphload.operators.degrees import reciprocal_pairs as reciprocal
 
@@ -449,6 +456,15 @@ def incremental_graph_load(spark: SparkSession, tables_dir: str, target: str | N
     )
 
 
+def compact_graph(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load both batches, then leave one vertex per user name with all its edges."""
+    from graphload.plans.merge import compact_graph as compact
+
+    target = target or job_target(spark, "compact_graph", tables_dir)
+    incremental_graph_load(spark, tables_dir, target)
+    return compact(spark, target)
+
+
 # Export and streams --------------------------------------------------------------------------------
 
 

@@ -116,6 +116,29 @@ def collapse_parallel_edges(kept: DataFrame) -> DataFrame:
     )
 
 
+def suggest_contacts(kept: DataFrame, k: int = 10) -> DataFrame:
+    """For each user up to ``k`` people to write to: closest contacts of their closest contacts.
+
+    Closeness is the sum of all counters of a user's edges to another. A user's
+    circle are the ``k`` closest; whoever is in the circles of most of its members
+    comes first, then by those members' closeness, then by name. Circles are small,
+    so the work grows with the users and not with a popular user's edges.
+    """
+    wide = T.DecimalType(38, 0)
+    between = kept.where(F.col("from_user") != F.col("to_user")).groupBy("from_user", "to_user")
+    sums = [F.sum(F.col(c).cast(wide)) for c in ("no_h2h", "no_likes", "no_cbg")]
+    close = materialise(between.agg((sums[0] + sums[1] + sums[2]).cast(wide).alias("closeness")))
+    nearest = Window.partitionBy("from_user").orderBy(F.desc("closeness"), "to_user")
+    circle = materialise(close.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).drop("rank"))
+    members = circle.select(F.col("from_user").alias("user"), F.col("to_user").alias("member"))
+    met = members.join(circle.withColumnRenamed("from_user", "member"), "member").where(F.col("to_user") != F.col("user"))
+    support = met.groupBy("user", "to_user").agg(F.count(F.lit(1)).alias("support"), F.sum("closeness").cast(wide).alias("closeness"))
+    known = close.select(F.col("from_user").alias("user"), "to_user")
+    best = Window.partitionBy("user").orderBy(F.desc("support"), F.desc("closeness"), "to_user")
+    ranked = support.join(known, ["user", "to_user"], "left_anti").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select(F.col("user").alias("from_user"), "rank", F.col("to_user").alias("suggested"), "support", "closeness")
+
+
 def reciprocal_pairs(kept: DataFrame) -> DataFrame:
     """Unordered pairs of different users with kept edges both ways, and the count each way.
 

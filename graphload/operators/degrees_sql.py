@@ -51,3 +51,27 @@ TRIANGLE_COUNT_SQL = (
     "GROUP BY v) "
     "SELECT n.from_user, coalesce(c.n, 0) AS triangles FROM n LEFT JOIN c ON c.v = n.from_user"
 )
+
+
+HOT_SENDER_REPORT_SQL = f"""
+WITH k AS ({KEPT_EDGES_SQL}), l AS (SELECT count(*) AS n, greatest(1, count(*) // 100) AS most FROM k)
+SELECT from_user, count(*) AS out_edges, count(*) / any_value(n) AS edge_share,
+       (count(*) + any_value(most) - 1) // any_value(most) AS partitions
+FROM k, l GROUP BY from_user HAVING count(*) > any_value(most)
+"""
+
+SUGGEST_CONTACTS_SQL = f"""
+WITH c AS (
+    SELECT from_user AS u, to_user AS v, CAST(sum(no_h2h::HUGEINT + no_likes + no_cbg) AS DECIMAL(38, 0)) AS close
+    FROM ({KEPT_EDGES_SQL}) WHERE from_user <> to_user GROUP BY ALL
+), circle AS (
+    SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY u ORDER BY close DESC, v) <= 10
+), met AS (
+    SELECT a.u, b.v AS w, count(*) AS support, CAST(sum(b.close) AS DECIMAL(38, 0)) AS closeness
+    FROM circle a JOIN circle b ON b.u = a.v
+    WHERE b.v <> a.u AND NOT EXISTS (SELECT 1 FROM c WHERE c.u = a.u AND c.v = b.v) GROUP BY ALL
+)
+SELECT u AS from_user, CAST(row_number() OVER (PARTITION BY u ORDER BY support DESC, closeness DESC, w) AS INTEGER) AS rank,
+       w AS suggested, support, closeness
+FROM met QUALIFY rank <= 10
+"""

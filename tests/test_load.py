@@ -181,3 +181,24 @@ def test_overwrites_leave_earlier_rows_readable(spark, workdir, raw_users):
     sinks.write_vertices(vertices.limit(2), workdir)
     assert first.count() == 6
     assert sinks.read_table(spark, workdir, VERTEX_TABLE).count() == 2
+
+
+def test_compacting_leaves_one_vertex_per_name_with_all_edges(spark, workdir, raw_users, raw_edges):
+    users, edges = _tables(spark, workdir, raw_users, raw_edges)
+    target = f"{workdir}/g"
+    L.load_graph(spark, users, edges, target)
+    M.incremental_graph_load(spark, target, raw_users.withColumn("reg_time", F.lit("2016-09-01 00:00:00")), raw_edges, "b2")
+    before = L.stored_graph(spark, target)
+    got = M.compact_graph(spark, target)
+    after = L.stored_graph(spark, target)
+    columns = ["from_user", "to_user", "no_h2h", "no_likes", "no_cbg", "label"]
+    assert rows(after.edges, *columns) == rows(before.edges, *columns)
+    vertices = {r["vertex_id"]: r["from_user"] for r in after.vertices.collect()}
+    names = {r["from_user"] for r in raw_users.collect()} - {None}
+    assert sorted(vertices.values()) == sorted([*names, "dummy"])  # a user of that name, and the reserved vertex
+    assert all(vertices[r["src"]] == r["from_user"] and vertices[r["dst"]] == r["to_user"] for r in after.edges.collect())
+    assert {r["from_user"] for r in got.collect()} == names
+    assert got.agg(F.sum("out_edges"), F.sum("in_edges")).first() == (after.edges.count(),) * 2
+    first = rows(got)
+    assert rows(M.compact_graph(spark, target)) == first
+    assert _stored(spark, target) == (rows(after.vertices), rows(after.edges), rows(after.skipped))

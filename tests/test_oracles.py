@@ -46,6 +46,9 @@ CASES = [
     (jobs.collapse_parallel_edges, degrees_sql.COLLAPSE_PARALLEL_EDGES_SQL),
     (jobs.reciprocal_pairs, degrees_sql.RECIPROCAL_PAIRS_SQL),
     (jobs.edge_triplets, degrees_sql.EDGE_TRIPLETS_SQL),
+    (jobs.hot_sender_report, degrees_sql.HOT_SENDER_REPORT_SQL),
+    (jobs.suggest_contacts, degrees_sql.SUGGEST_CONTACTS_SQL),
+    (jobs.stream_edge_load_skipped, edges_sql.SKIPPED_EDGES_SQL),
     (jobs.triangle_count, degrees_sql.TRIANGLE_COUNT_SQL),
     (jobs.upsert_users, merge_sql.UPSERT_USERS_SQL),
     (jobs.changed_users, merge_sql.CHANGED_USERS_SQL),
