@@ -212,8 +212,12 @@ def pagerank(
     Repeats x(v) = 1 + d * (sum over u->v of x(u)/out(u)) and scales the result to
     sum 1. What users without out-edges hold adds the same to every vertex, so
     leaving it out changes all x by one factor, and no round needs a value from
-    the driver. Several rounds make one job; then the change of the last one,
-    relative to the sum, is compared with ``tol``.
+    the driver. Several rounds make one job.
+
+    From round to round x grows by steps that soon shrink by a common factor, so
+    after each job what all further steps would add is added at once (Aitken's
+    method). What one more round would still change then bounds the error, which
+    must be below ``tol``, as a part of the sum.
     """
     pairs = kept.groupBy(F.col("from_user").alias("src"), F.col("to_user").alias("dst")).agg(F.count(F.lit(1)).alias("n"))
     out = _cut(pairs.groupBy("src").agg(F.sum("n").alias("out"), (1 + F.floor(F.count(F.lit(1)) / _HUB_TARGETS)).alias("parts")))
@@ -229,25 +233,32 @@ def pagerank(
     width = int(kept.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Cached as it is partitioned for the rounds' joins, so a round shuffles only sums.
     steps = steps.unionByName(selves).repartition(width, *keys).persist(StorageLevel.MEMORY_AND_DISK)
-    values = vertices.select(F.col("src").alias("v"), "parts", F.lit(1.0).alias("x"), F.lit(0.0).alias("before"))
-    change, rounds = 1.0, 0
-    while change >= tol:
+    values = vertices.select(F.col("src").alias("v"), "parts", F.lit(1.0).alias("x"), F.lit(0.0).alias("x1"), F.lit(0.0).alias("x2"))
+    error, rounds = 1.0, 0
+    while error >= tol:
         if rounds >= max_rounds:
             steps.unpersist()
             raise RuntimeError(f"PageRank did not converge to {tol} within {max_rounds} rounds")
         for _ in range(rounds_a_job):
-            ranked = values.select(F.col("v").alias("src"), "x", *([F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part")] if has_hubs else []))
+            ranked = values.select(F.col("v").alias("src"), "x", "x1", *([F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part")] if has_hubs else []))
             moved = steps.join(ranked.hint("shuffle_hash"), keys)
             own = F.col("parts").isNotNull()
             values = moved.groupBy(F.col("dst").alias("v")).agg(
-                F.max("parts").alias("parts"), (1 + damping * F.sum(F.col("w") * F.col("x"))).alias("x"), F.max(F.when(own, F.col("x"))).alias("before")
+                F.max("parts").alias("parts"),
+                (1 + damping * F.sum(F.col("w") * F.col("x"))).alias("x"),
+                F.max(F.when(own, F.col("x"))).alias("x1"),
+                F.max(F.when(own, F.col("x1"))).alias("x2"),
             )
         rounds += rounds_a_job
         values = _cut(values)
-        total, moved_by = values.agg(F.sum("x"), F.sum(F.abs(F.col("x") - F.col("before")))).first()
-        change = moved_by / total
+        last, previous = F.col("x") - F.col("x1"), F.col("x1") - F.col("x2")
+        now, then = values.agg(F.sum(last), F.sum(previous)).first()
+        factor = min(damping, now / then) if then else 0.0
+        ahead = F.col("x") + last * (factor / (1 - factor))
+        total, left = values.agg(F.sum(ahead), F.sum(F.abs(last - factor * previous))).first()
+        error = left / (1 - factor) / (1 - damping) / total
     steps.unpersist()
-    return values.select(F.col("v").alias("from_user"), (F.col("x") / total).cast(T.DoubleType()).alias("rank"))
+    return values.select(F.col("v").alias("from_user"), (ahead / total).cast(T.DoubleType()).alias("rank"))
 
 
 # Triangles ---------------------------------------------------------------------------------------

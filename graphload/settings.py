@@ -43,7 +43,8 @@ def graph_root(spark: SparkSession) -> str:
 def _refuse_local_default(spark: SparkSession, wanted: str) -> None:
     """On a cluster, Spark's own default for the warehouse is a folder that other machines don't see."""
     local_run = spark.sparkContext.master.split("[")[0] == "local"
-    if not local_run and "spark.sql.warehouse.dir" not in dict(spark.sparkContext.getConf().getAll()):
+    chosen = "spark.sql.warehouse.dir" in dict(spark.sparkContext.getConf().getAll())
+    if not local_run and not chosen and spark.conf.get("spark.sql.warehouse.dir").startswith("file:"):
         raise ValueError(f"set {wanted} or spark.sql.warehouse.dir to a folder that all machines share")
 
 
