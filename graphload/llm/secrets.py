@@ -10,8 +10,10 @@ pattern knows. Viterbi's algorithm finds the best sequence of tags.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -167,23 +169,32 @@ def viterbi(scores: np.ndarray, first: np.ndarray, last: np.ndarray, follow: np.
     return tags
 
 
-def _byte_offsets(text: str, places: list[int]) -> list[int]:
-    return [len(text[:p].encode()) for p in places]
+class _Places:
+    """Turns places in single texts into byte places in their piece, and back."""
+
+    def __init__(self, words: Words, texts: list[str]):
+        self.chars = np.append(np.flatnonzero((words.data & 0xC0) != 0x80), len(words.data))
+        self.first = np.cumsum([0, *map(len, texts)])
+
+    def to_bytes(self, text: int, char: int) -> int:
+        return int(self.chars[self.first[text] + char])
+
+    def to_chars(self, text: int, byte: int) -> int:
+        return int(np.searchsorted(self.chars, byte) - self.first[text])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passages with their features and tags. Kind 0 holds a pattern, kind 1 long words
     with digits that are no secret, and kind 2 neither; of those it is one in fifty."""
     for piece in pieces(batches):
-        words = Words(piece.column("text"))
-        tags = np.full(len(words), OUTSIDE, np.int32)
-        base = np.concatenate([[0], np.cumsum([len((t or "").encode()) for t in piece.column("text").to_pylist()])])
-        for k, text in enumerate(piece.column("text").to_pylist()):
-            for start, _, end in find_patterns(text or "")[::-1]:
-                a, b = (base[k] + x for x in _byte_offsets(text, [start, end]))
-                hit = np.flatnonzero((words.starts < b) & (words.ends > a)) if b > a else []
-                tags[hit] = INSIDE
-                tags[hit[:1]] = BEGIN
+        words, texts = Words(piece.column("text")), [t or "" for t in piece.column("text").to_pylist()]
+        tags, places = np.full(len(words), OUTSIDE, np.int32), _Places(words, texts)
+        for k, text in enumerate(texts):
+            for start, _, end in find_patterns(text)[::-1]:
+                first = np.searchsorted(words.ends, places.to_bytes(k, start), side="right")
+                last = np.searchsorted(words.starts, places.to_bytes(k, end))
+                tags[first:last] = INSIDE
+                tags[first] = BEGIN
         found, hashes = features(words), words.hashes()
         digits = np.cumsum(np.append(0, _CLASSES[words.data] == 0))
         odd = (digits[words.ends] > digits[words.starts]) & (words.ends - words.starts >= 8)
@@ -233,7 +244,9 @@ def find_secrets(docs: DataFrame, tagger: Tagger | None, text: str = "text", out
             found = [find_patterns(t) for t in texts]
             if tagger:
                 for k, spans in _tagged(piece.column(text), texts, tagger).items():
-                    free = [s for s in spans if not any(a < s[2] and s[0] < b for a, _, b in found[k])]
+                    starts = [a for a, _, _ in found[k]]
+                    reach = [0, *accumulate((b for _, _, b in found[k]), max)]  # of all matches that start before
+                    free = [s for s in spans if reach[bisect_left(starts, s[2])] <= s[0]]
                     found[k] = sorted(found[k] + free)
             rows = pa.array([[{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b in spans] for spans in found], kinds)
             yield pa.RecordBatch.from_arrays([*piece.columns, rows], schema.names)
@@ -250,16 +263,14 @@ def _tagged(column: pa.Array, texts: list[str], tagger: Tagger) -> dict[int, lis
     scores = sum(tagger.emit[found[:, k]] for k in range(found.shape[1]))
     tags = viterbi(scores, words.first, words.last, tagger.follow)
     owner, out = words.text_of_word(), {}
-    base = np.cumsum([0, *(len(t.encode()) for t in texts)])
     spans: list[list[int]] = []
     for at in np.flatnonzero(tags != OUTSIDE):
         if spans and tags[at] == INSIDE and spans[-1][1] == at - 1 and owner[at] == owner[at - 1]:
             spans[-1][1] = at
         else:
             spans.append([at, at])
+    places = _Places(words, texts) if spans else None
     for a, b in spans:
         k = int(owner[a])
-        raw = texts[k].encode()
-        start, end = (len(raw[: int(x - base[k])].decode()) for x in (words.starts[a], words.ends[b]))
-        out.setdefault(k, []).append((start, KINDS.index("tagged"), end))
+        out.setdefault(k, []).append((places.to_chars(k, words.starts[a]), KINDS.index("tagged"), places.to_chars(k, words.ends[b])))
     return out
