@@ -32,7 +32,7 @@ from graphload.llm import sketch
 from graphload.llm.chunks import Chunk, on_chunks, pack
 from graphload.llm.words import Words, grams, mix, pieces, runs_hash
 from graphload.operators.algorithms import component_labels
-from graphload.settings import scratch_path
+from graphload.settings import materialise, scratch_path
 
 SHINGLE = 5
 PERCENT = 75
@@ -113,10 +113,16 @@ def _needed(a: Column, b: Column, percent: int) -> Column:
 
 
 def _may_link(p: str, q: str, percent: int) -> Column:
-    """Length and positional filter of two postings of one shingle."""
+    """Whether two sets may link that meet at one shingle of their prefixes.
+
+    True only at the first shingle that both have, so a pair meets once. All others
+    they share come later in both, which is the positional filter; the length
+    filter compares the sizes.
+    """
     n, m, i, j = F.col(f"{p}.n"), F.col(f"{q}.n"), F.col(f"{p}.place"), F.col(f"{q}.place")
-    shared = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (shared >= _needed(n, m, percent))
+    shared = F.least(n - i, m - j)
+    sizes = 100 * F.least(n, m) >= percent * F.greatest(n, m)
+    return sizes & (shared >= _needed(n, m, percent)) & ~F.arrays_overlap(f"{p}.earlier", f"{q}.earlier")
 
 
 def _similarity(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -190,6 +196,20 @@ def _keep(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _roots(leaders: DataFrame) -> DataFrame:
+    """(node, family) for nodes ``a`` with one leader ``b`` each, which is smaller than the node.
+
+    Each round doubles the steps that a node's family is away.
+    """
+    found = leaders.select(F.col("a").alias("node"), F.col("b").alias("family"))
+    while True:
+        above = found.select(F.col("node").alias("family"), F.col("family").alias("above"))
+        found = materialise(found.join(above, "family", "left").select("node", F.coalesce("above", "family").alias("family"), F.col("above").isNotNull().alias("moved")))
+        if found.where("moved").limit(1).count() == 0:
+            return found.select("node", "family")
+        found = found.select("node", "family")
+
+
 def _links(nodes: DataFrame, percent: int) -> DataFrame:
     """Enough links (a, b) between nodes to connect every group."""
     postings = nodes.select("node", F.size("shingles").alias("n"), F.explode(F.arrays_zip("keys", "places")).alias("p")).select(
@@ -201,7 +221,7 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
     star = _keep(_similarity(best.select(F.col("node").alias("a"), F.col("best.leader").alias("b")), nodes, _FAMILY_PERCENT), "stars")
     linked = star.where(100 * F.col("shared") >= percent * F.col("total")).select("a", "b")
 
-    families = _keep(component_labels(star).withColumnRenamed("component", "family"), "families")
+    families = _roots(star)
     families = families.unionByName(families.select(F.col("family").alias("node"), "family").distinct())
     with_leader = linked.join(families.withColumnRenamed("node", "a"), "a")
     main = with_leader.groupBy("family", "b").agg(F.count(F.lit(1)).alias("times")).groupBy("family").agg(F.max(F.struct("times", "b")).alias("m"))
@@ -213,10 +233,14 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
     placed = postings.join(leaders.select("key"), "key", "left_semi").join(families, "node", "left").withColumn("family", F.coalesce("family", "node"))
     per_key = placed.groupBy("key", "family").agg(F.count(F.lit(1)).alias("times")).groupBy("key")
     mixed = _keep(per_key.agg(F.max(F.struct("times", "family")).alias("m"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", F.col("m.family").alias("main")), "mixed")
-    placed = _keep(placed.join(mixed, "key"), "placed")
+    earlier = F.slice("keys", F.lit(1), (F.array_position("keys", F.col("key")) - 1).cast("int"))
+    placed = placed.join(mixed, "key").join(nodes.select("node", "keys"), "node").withColumn("earlier", earlier)
+    placed = _keep(placed.drop("keys"), "placed")
     p, q = placed.where("family != main").alias("p"), placed.alias("q")
-    apart = p.join(q, (F.col("p.key") == F.col("q.key")) & (F.col("p.family") != F.col("q.family")) & _may_link("p", "q", percent))
-    pairs = apart.select(F.least("p.node", "q.node").alias("a"), F.greatest("p.node", "q.node").alias("b")).distinct()
+    # Of two nodes outside the main family either could come first.
+    once = (F.col("q.family") == F.col("q.main")) | (F.col("p.node") < F.col("q.node"))
+    apart = p.join(q, (F.col("p.key") == F.col("q.key")) & (F.col("p.family") != F.col("q.family")) & once & _may_link("p", "q", percent))
+    pairs = apart.select(F.col("p.node").alias("a"), F.col("q.node").alias("b"))
     return linked.unionByName(inner).unionByName(_similarity(pairs, nodes, percent).select("a", "b"))
 
 
