@@ -16,7 +16,7 @@ import pyarrow as pa
 
 #: Texts are handled in pieces of about this many bytes, which bounds memory;
 #: only a single text longer than that makes a larger piece.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 #: Bytes of words that are parted by white space, and of alphanumeric words.
 SPACED = np.ones(256, bool)
@@ -31,7 +31,7 @@ LOWER[0x41:0x5B] += 32
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first powers of the base and of its inverse, modulo 2**64."""
     def row(base: int) -> np.ndarray:
@@ -43,7 +43,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = _powers(1 << max(21, int(n).bit_length()))
+    up, down = _powers(1 << max(19, int(n).bit_length()))
     return up[:n], down[:n]
 
 
