@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphload.llm.chunks import Chunk, Chunks, on_chunks, pack, parts_of, return_answers
-from graphload.llm.words import Words, mix, pieces
+from graphload.llm.words import Words, from_planes, mix, pieces, to_planes
 from graphload.settings import scratch_path
 
 _END = np.uint64(0x2545F4914F6CDD1D)  # stands for a text's end, and before its first word
@@ -70,18 +70,18 @@ def _count(chunks: Chunks, folds: int, held_out: int) -> DataFrame:
                 if edges[k] < edges[k + 1]:
                     out["part"].append(2 * k + kind)
                     out["key"].append(keys[edges[k] : edges[k + 1]].tobytes())
-                    out["n"].append(n[edges[k] : edges[k + 1]].tobytes())
+                    out["n"].append(to_planes(n[edges[k] : edges[k + 1]]))
         out["chunk"] = [chunk.number] * len(out["part"])
         return out
 
     def add_up(asked: pa.Table) -> pa.Table:
         sizes = [len(k) // 8 for k in asked["key"].to_pylist()]
         keys = np.frombuffer(b"".join(asked["key"].to_pylist()), np.uint64)
-        n = np.frombuffer(b"".join(asked["n"].to_pylist()), np.uint32)
+        n = np.concatenate([from_planes(x, np.uint32) for x in asked["n"].to_pylist()])
         kinds, place = np.unique(keys, return_inverse=True)
         sums = np.bincount(place, n, len(kinds)).astype(np.int64)
         ends = np.cumsum([0, *sizes])
-        answers = [sums[place[a:b]].astype(np.uint32).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        answers = [to_planes(sums[place[a:b]].astype(np.uint32)) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         rest = [0] * (len(answers) - 1)
         columns = {"chunk": asked["chunk"], "part": asked["part"], "answer": pa.array(answers, pa.binary())}
         return pa.table({**columns, "kinds": pa.array([int((sums > 0).sum()), *rest], pa.int64()), "total": pa.array([int(sums.sum()), *rest], pa.int64())})
@@ -95,7 +95,7 @@ def _look_up(chunk: Chunk, found: Tokens) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for kind, grams in enumerate((found.single, found.pair)):
         own = sorted((a for a in chunk.answers if a["part"] % 2 == kind), key=lambda a: a["part"])
-        counts = np.concatenate([np.frombuffer(a["answer"], np.uint32) for a in own])
+        counts = np.concatenate([from_planes(a["answer"], np.uint32) for a in own])
         out.append(counts[np.unique(grams, return_inverse=True)[1]].astype(np.int64))
     return tuple(out)
 

@@ -137,3 +137,14 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             to = max(at + 1, int(np.searchsorted(ends, base + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """Numbers packed byte by byte: first the lowest bytes of all, then the next. As most
+    numbers are small, most planes are zeros and compress to nearly nothing."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(packed: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(size, -1).T).view(kind).ravel()
