@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from graphload.llm.chunks import Chunk, Chunks, answer, on_chunks, return_answers
-from graphload.llm.words import mix
+from graphload.llm.words import distinct, mix
 
 BLOCK_BITS = 24  # counters in a block: 16 million, which take 32 MB while they are merged
 
@@ -38,7 +38,7 @@ def estimates(chunks: Chunks, hashes_of: Callable[[Chunk], np.ndarray], rows: in
         hashes = hashes_of(chunk)
         parts, low, high = [], [], []
         for row in range(rows):
-            marked = np.unique(_counters(hashes, row, bits))
+            marked = distinct(_counters(hashes, row, bits))
             blocks = marked >> np.uint64(BLOCK_BITS)
             edges = np.flatnonzero(np.diff(blocks, prepend=-1)) if len(marked) else []
             for a, b in zip(edges, [*edges[1:], len(marked)], strict=True):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from graphload.llm import sketch
 from graphload.llm.chunks import Chunk, answer, on_chunks, pack, parts_of, return_answers
-from graphload.llm.words import Words, grams, pieces
+from graphload.llm.words import Words, distinct, from_planes, grams, pieces, to_planes
 
 WINDOW = 20
 _NO_ID = np.iinfo(np.int64).min
@@ -37,7 +37,8 @@ class Windows:
     texts: pa.Array
 
 
-def windows(chunk: Chunk, size: int) -> Windows:
+def windows(chunk: Chunk, size: int, compared: bool = False) -> Windows:
+    """``compared``: with the hashes that only comparisons between chunks need."""
     ids = chunk.ids.fill_null(_NO_ID).to_numpy(zero_copy_only=False)
     order = np.argsort(ids, kind="stable")
     ids, texts = ids[order], chunk.texts.take(pa.array(order))
@@ -45,7 +46,7 @@ def windows(chunk: Chunk, size: int) -> Windows:
     for piece in pieces(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
         words = Words(piece.column("text"))
         at, hashes = grams(words.hashes(), words.first, words.last, size)
-        _, more = grams(words.hashes(salt=1), words.first, words.last, size)
+        more = grams(words.hashes(salt=1), words.first, words.last, size)[1] if compared else hashes
         owner = words.text_of_word()[at]
         found.append((hashes, (more >> np.uint64(32)).astype(np.uint32), ids[owner + seen], (at - words.first[owner]).astype(np.int32), at + base))
         counts.append(words.last - words.first)
@@ -67,24 +68,24 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     chunks = pack(docs, doc_id, text)
 
-    def distinct(chunk: Chunk) -> np.ndarray:
-        return np.unique(windows(chunk, window).hashes)
+    def kinds(chunk: Chunk) -> np.ndarray:
+        return distinct(windows(chunk, window).hashes)
 
     size, parts = chunks.bytes, chunks.parts
 
     def repeated(chunk: Chunk) -> dict:
         """The chunk's first window of each kind that may also occur in other chunks."""
-        all_windows = windows(chunk, window)
+        all_windows = windows(chunk, window, compared=True)
         hashes, first = np.unique(all_windows.hashes, return_index=True)
         maybe = sketch.read(chunk, hashes, size) > 1
         hashes, first = hashes[maybe], first[maybe]
         edges = parts_of(hashes, parts)
         columns = {"hash": hashes, "more": all_windows.more[first], "id": all_windows.ids[first], "start": all_windows.starts[first], "at": first.astype(np.uint32)}
         asked = [k for k in range(parts) if edges[k] < edges[k + 1]]
-        packed = {name: [c[edges[k] : edges[k + 1]].tobytes() for k in asked] for name, c in columns.items()}
+        packed = {name: [to_planes(c[edges[k] : edges[k + 1]]) for k in asked] for name, c in columns.items()}
         return {"chunk": [chunk.number] * len(asked), "part": asked, **packed}
 
-    asked = on_chunks(sketch.estimates(chunks, distinct), repeated, "chunk long, part int, hash binary, more binary, id binary, start binary, at binary")
+    asked = on_chunks(sketch.estimates(chunks, kinds), repeated, "chunk long, part int, hash binary, more binary, id binary, start binary, at binary")
 
     def cut(chunk: Chunk) -> dict:
         all_windows = windows(chunk, window)
@@ -113,7 +114,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def _not_first(asked: pa.Table) -> list[bytes]:
     """For each chunk, which of its windows start earlier in another chunk."""
     def column(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(asked[name].to_pylist()), kind)
+        return np.concatenate([from_planes(x, kind) for x in asked[name].to_pylist()])
 
     hashes, more, ids, starts, at = (column(*c) for c in (("hash", np.uint64), ("more", np.uint32), ("id", np.int64), ("start", np.int32), ("at", np.uint32)))
     order = np.lexsort((starts, ids, more, hashes))

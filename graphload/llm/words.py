@@ -139,6 +139,12 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             at = to
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values. Sorting is much faster than np.unique's hash table if most values differ."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
 def to_planes(values: np.ndarray) -> bytes:
     """Numbers packed byte by byte: first the lowest bytes of all, then the next. As most
     numbers are small, most planes are zeros and compress to nearly nothing."""
