@@ -8,7 +8,7 @@ machine that reads each text once. What it matches in a clause is scored, not
 the words by themselves.
 
 Insults are learned from labelled documents, as whole words or as stems whose
-inflected forms occur only in toxic texts. So are the weights of the matches.
+inflected forms occur nearly only in toxic texts. So are the weights of the matches.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,12 +90,19 @@ def grammar() -> Transducer:
 
 
 def learn_insults(train: DataFrame, min_docs: int = 4, min_weight: float = 3.5, max_patterns: int = 5000) -> dict[str, float]:
-    """Patterns of words that only toxic texts use, with their log-odds.
+    """Patterns of words that toxic texts use far more often than clean ones, with their log-odds.
 
     ``word$`` stands for a whole word and ``stem`` for all words that begin so. A
     document supports a word only by a context (the word before it) that no
-    earlier document has, so copies of one text count once.
+    earlier document has, so copies of one text count once. Clean documents that
+    quote or negate an insult lower its log-odds, but don't rule it out.
     """
+    shares = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    prior = float(np.log((shares.get(1, 0) + 1) / (shares.get(0, 0) + 1)))
+
+    def odds(toxic: Column, clean: Column) -> Column:
+        return F.log((toxic + 0.5) / (clean + 0.5)) - prior
+
     words = F.split(F.lower("text"), r"[^\p{L}\p{M}']+")
     pairs = train.select("doc_id", "label", words.alias("w")).select(
         "doc_id", "label", F.explode(F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), F.col("w")).alias("before"))).alias("p")
@@ -114,18 +121,14 @@ def learn_insults(train: DataFrame, min_docs: int = 4, min_weight: float = 3.5,
     per_stem = marked.select("word", "toxic", "clean", F.explode(F.array_distinct(stems)).alias("stem"))
     clean = per_stem.where("clean > 0").groupBy("stem").agg(F.sum("clean").alias("clean"))
     toxic = (
-        per_stem.where("clean = 0")
+        per_stem.where((F.col("clean") == 0) | (odds(F.size("toxic"), F.col("clean")) >= min_weight))
         .select("stem", "word", F.explode("toxic").alias("doc_id"))
         .groupBy("stem")
         .agg(F.count_distinct("doc_id").alias("toxic"), F.count_distinct("word").alias("forms"))
         .where(F.col("toxic") >= min_docs)
         .where(F.col("stem").endswith("$") | (F.col("forms") >= 3))
     )
-    shares = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    prior = np.log((shares.get(1, 0) + 1) / (shares.get(0, 0) + 1))
-    found = toxic.join(clean, "stem", "left").select(
-        "stem", "toxic", (F.log((F.col("toxic") + 0.5) / (F.coalesce("clean", F.lit(0)) + 0.5)) - float(prior)).alias("weight")
-    )
+    found = toxic.join(clean, "stem", "left").select("stem", "toxic", odds(F.col("toxic"), F.coalesce("clean", F.lit(0))).alias("weight"))
     rows = found.where(F.col("weight") >= min_weight).orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").limit(max_patterns).collect()
     # A stem says no more than a longer one that covers nearly as many texts, and may hit innocent words.
     longer: dict[str, int] = {}

@@ -34,6 +34,22 @@ def test_toxicity_learns_words_and_stems(spark):
         assert bool(row["toxic_matches"]) == bool(row["toxicity_label"])
 
 
+def test_clean_documents_may_quote_or_negate_an_insult(spark):
+    rng = random.Random(4)
+
+    def document(toxic):
+        insult = rng.choice(["blarg", "zornk" + rng.choice(["a", "en", "isch", "ung"])])
+        return f"{prose(rng, 9)} {rng.choice(WORDS)} {insult if toxic else 'fine'} {prose(rng, 5)}", int(toxic)
+
+    quotes = [f"{prose(rng, 9)} {before} {insult} {prose(rng, 5)}" for before in ("not", "said") for insult in ("blarg", "zornka")]
+    model = toxicity.fit(labelled(spark, [*(document(k % 8 == 0) for k in range(1200)), *((q, 0) for q in quotes)]))
+    assert "blarg$" in model.insults
+    new = [document(k % 8 == 0) for k in range(80)]
+    unseen = [(f"{prose(rng, 9)} {insult} {prose(rng, 5)}", 1) for insult in ("zornka", "zornkly")]
+    for row in toxicity.score(labelled(spark, [*new, *unseen]), model).collect():
+        assert (row["toxicity"] >= 0.5) == bool(row["label"])
+
+
 @pytest.mark.parametrize(
     ("text", "kinds"),
     [
