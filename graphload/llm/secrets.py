@@ -2,9 +2,10 @@
 
 The patterns find keys of known form. The field tags each word as the begin of a
 secret, inside one or outside, from the word's shape, its neighbours' shapes and
-hashes, and how much of the whole text isn't prose. It learns from what the
-patterns find in a bounded sample, and then also tags secrets whose form no
-pattern knows. Viterbi's algorithm finds the best sequence of tags.
+hashes, and how much of the whole text isn't prose. It learns from a bounded
+number of passages in which patterns find something, and of others. Words that
+look like keys but match no pattern teach it nothing, so it also tags secrets
+whose form no pattern knows. Viterbi's algorithm finds the best sequence of tags.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
+UNKNOWN = -1  # in training: the word's tag isn't known
 _SHAPES, _WORDS, _FILES = 1 << 10, 1 << 12, 8
 _SIZES = np.array([_SHAPES] * 3 + [_WORDS] * 3 + [_FILES])
 _FIRST = np.cumsum([0, *_SIZES[:-1]])
@@ -81,6 +83,15 @@ def features(words: Words) -> np.ndarray:
     return out + _FIRST.astype(np.int32)
 
 
+def looks_random(words: Words) -> np.ndarray:
+    """Which words change between letters and digits as often as keys do; dates, names and most addresses don't."""
+    kinds = _CLASSES[words.data]
+    turns = np.zeros(len(kinds) + 1, np.int32)
+    np.cumsum(((kinds[1:] == 0) != (kinds[:-1] == 0)) & (np.maximum(kinds[1:], kinds[:-1]) < 3), out=turns[2:])
+    turns, length = turns[words.ends] - turns[words.starts + 1], words.ends - words.starts
+    return (length >= 12) & (turns >= 3) & (8 * turns >= length)
+
+
 @dataclass(frozen=True)
 class Tagger:
     """Scores of each tag for each feature, and of each tag after another."""
@@ -98,7 +109,8 @@ def train(passages: np.ndarray, tags: np.ndarray, steps: int = 150, rate: float
     """Fit by gradient ascent of the tags' conditional likelihood.
 
     ``passages`` (passages x words x 7) and ``tags`` are padded with -1; before and
-    after each passage stands an outside word.
+    after each passage stands an outside word. Words of unknown tag count as outside
+    for their neighbours, but their own features teach nothing.
     """
     n, size = tags.shape
     real = tags >= 0
@@ -185,36 +197,49 @@ class _Places:
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Passages with their features and tags. Kind 0 holds a pattern, kind 1 long words
-    with digits that are no secret, and kind 2 neither; of those it is one in fifty."""
+    with digits that are no secret, and kind 2 neither; of those it is one in fifty.
+    Texts that aren't ``sampled`` give only passages of kind 0."""
     for piece in pieces(batches):
-        words, texts = Words(piece.column("text")), [t or "" for t in piece.column("text").to_pylist()]
+        spans = [find_patterns(t) for t in piece.column("text").to_pylist()]
+        used = [k for k, sampled in enumerate(piece.column("sampled").to_pylist()) if sampled or spans[k]]
+        if not used:
+            continue
+        piece, spans = piece.take(pa.array(used)), [spans[k] for k in used]
+        words, texts = Words(piece.column("text")), piece.column("text").to_pylist()
         tags, places = np.full(len(words), OUTSIDE, np.int32), _Places(words, texts)
-        for k, text in enumerate(texts):
-            for start, _, end in find_patterns(text)[::-1]:
+        for k, found in enumerate(spans):
+            for start, _, end in found[::-1]:
                 first = np.searchsorted(words.ends, places.to_bytes(k, start), side="right")
                 last = np.searchsorted(words.starts, places.to_bytes(k, end))
                 tags[first:last] = INSIDE
                 tags[first] = BEGIN
+        keys = np.flatnonzero(looks_random(words) & (tags == OUTSIDE))
+        around = keys[:, None] - np.arange(3)  # a name and "=" may stand before a key, and belong to it
+        around = around[around >= words.first[words.text_of_word()[keys]][:, None]]
+        tags[around[tags[around] == OUTSIDE]] = UNKNOWN
         found, hashes = features(words), words.hashes()
         digits = np.cumsum(np.append(0, _CLASSES[words.data] == 0))
-        odd = (digits[words.ends] > digits[words.starts]) & (words.ends - words.starts >= 8)
-        for a, b in zip(words.first, words.last, strict=True):
+        odd = (digits[words.ends] > digits[words.starts]) & (words.ends - words.starts >= 8) & (tags == OUTSIDE)
+        secret = (tags == BEGIN) | (tags == INSIDE)
+        for a, b, sampled in zip(words.first, words.last, piece.column("sampled").to_pylist(), strict=True):
             for at in range(a, b, PASSAGE):
                 to = min(b, at + PASSAGE)
-                kind = 0 if (tags[at:to] != OUTSIDE).any() else 1 if odd[at:to].any() else 2
+                kind = 0 if secret[at:to].any() else 1 if odd[at:to].any() else 2
                 key = int(hashes[at:to].sum())
-                if kind < 2 or key % 50 == 0:
+                if kind == 0 or sampled and (kind == 1 or key % 50 == 0):
                     row = {"kind": [kind], "key": [key - (1 << 63)], "x": [found[at:to].ravel()], "tags": [tags[at:to]]}
                     yield pa.RecordBatch.from_pydict(row, pa.schema([("kind", pa.int32()), ("key", pa.int64()), ("x", pa.list_(pa.int32())), ("tags", pa.list_(pa.int32()))]))
 
 
 def fit(docs: DataFrame, text: str = "text", max_docs: int = 20_000, max_passages: int = 3000) -> Tagger | None:
-    """Learn from at most so many passages of about ``max_docs`` texts, chosen by hash.
-    Without any pattern in them there is nothing to learn, and no tagger."""
+    """Learn from at most so many passages, chosen by hash: those with a pattern from
+    all texts, others from about ``max_docs`` texts. Without any pattern there is
+    nothing to learn, and no tagger."""
+    keep_batches_small(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
     share = min(1.0, max_docs / max(1, texts.count()))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    passages = sample.mapInArrow(_passages, "kind int, key long, x array<int>, tags array<int>").dropDuplicates(["key"])
+    marked = texts.withColumn("sampled", F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    passages = marked.mapInArrow(_passages, "kind int, key long, x array<int>, tags array<int>").dropDuplicates(["key"])
     order = Window.partitionBy("kind").orderBy("key")
     rows = passages.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= max_passages // 3).orderBy("kind", "key").collect()
     if not any(r["kind"] == 0 for r in rows):

@@ -117,6 +117,24 @@ def test_tagger_finds_what_no_pattern_knows(spark):
     assert secrets.find_secrets(docs.limit(1), None).count() == 1
 
 
+def test_keys_without_a_pattern_are_no_counter_examples(spark):
+    rng = random.Random(6)
+
+    def unknown():
+        return f'pwd = "{"".join(rng.choice("0123456789ghjkmn") for _ in range(40))}"'
+
+    texts = [f"{prose(rng, 20)} {[credential(rng, 'token'), unknown(), unknown(), '2015-01-02T03:04:05'][k % 4]} {prose(rng, 10)}" for k in range(400)]
+    tagger = secrets.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    new = spark.createDataFrame([(f"{prose(rng, 20)} {x} {prose(rng, 10)}", n) for x, n in ((unknown(), 1), (unknown(), 1), ("2016-03-04T05:06:07", 0))], "text string, n int")
+    assert all(len(r["secrets"]) == r["n"] for r in secrets.find_secrets(new, tagger).collect())
+
+
+def test_tagger_learns_from_a_rare_pattern(spark):
+    rng = random.Random(8)
+    texts = [f"{prose(rng, 20)} {credential(rng, 'token') if k == 150 else ''}" for k in range(300)]
+    assert secrets.fit(spark.createDataFrame([(t,) for t in texts], "text string"), max_docs=3) is not None
+
+
 def test_best_tags_are_those_of_a_full_search():
     rng = np.random.default_rng(5)
     follow = rng.normal(size=(3, 3))
