@@ -53,6 +53,20 @@ def tokens(chunk: Chunk, folds: int, held_out: int) -> Tokens:
     return Tokens(single, mix(single + mix(before)), text, train)
 
 
+def _add_up(asked: pa.Table) -> pa.Table:
+    """The sums over all chunks of a part's counts, for each chunk that asked."""
+    sizes = [len(k) // 8 for k in asked["key"].to_pylist()]
+    keys = np.frombuffer(b"".join(asked["key"].to_pylist()), np.uint64)
+    n = np.concatenate([from_planes(x, np.uint32) for x in asked["n"].to_pylist()])
+    kinds, place = np.unique(keys, return_inverse=True)
+    sums = np.bincount(place, n, len(kinds)).astype(np.int64)
+    ends = np.cumsum([0, *sizes])
+    answers = [to_planes(sums[place[a:b]].astype(np.uint64)) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    rest = [0] * (len(answers) - 1)
+    columns = {"chunk": asked["chunk"], "part": asked["part"], "answer": pa.array(answers, pa.binary())}
+    return pa.table({**columns, "kinds": pa.array([int((sums > 0).sum()), *rest], pa.int64()), "total": pa.array([int(sums.sum()), *rest], pa.int64())})
+
+
 def _count(chunks: Chunks, folds: int, held_out: int) -> DataFrame:
     """(chunk, part, answer, kinds, total): counts in all training texts of each
     chunk's distinct words (even parts) and pairs (odd parts)."""
@@ -74,20 +88,8 @@ def _count(chunks: Chunks, folds: int, held_out: int) -> DataFrame:
         out["chunk"] = [chunk.number] * len(out["part"])
         return out
 
-    def add_up(asked: pa.Table) -> pa.Table:
-        sizes = [len(k) // 8 for k in asked["key"].to_pylist()]
-        keys = np.frombuffer(b"".join(asked["key"].to_pylist()), np.uint64)
-        n = np.concatenate([from_planes(x, np.uint32) for x in asked["n"].to_pylist()])
-        kinds, place = np.unique(keys, return_inverse=True)
-        sums = np.bincount(place, n, len(kinds)).astype(np.int64)
-        ends = np.cumsum([0, *sizes])
-        answers = [to_planes(sums[place[a:b]].astype(np.uint32)) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        rest = [0] * (len(answers) - 1)
-        columns = {"chunk": asked["chunk"], "part": asked["part"], "answer": pa.array(answers, pa.binary())}
-        return pa.table({**columns, "kinds": pa.array([int((sums > 0).sum()), *rest], pa.int64()), "total": pa.array([int(sums.sum()), *rest], pa.int64())})
-
     asked = on_chunks(chunks.table, own, "chunk long, part int, key binary, n binary")
-    return asked.groupBy("part").applyInArrow(add_up, "chunk long, part int, answer binary, kinds long, total long")
+    return asked.groupBy("part").applyInArrow(_add_up, "chunk long, part int, answer binary, kinds long, total long")
 
 
 def _look_up(chunk: Chunk, found: Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +97,7 @@ def _look_up(chunk: Chunk, found: Tokens) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for kind, grams in enumerate((found.single, found.pair)):
         own = sorted((a for a in chunk.answers if a["part"] % 2 == kind), key=lambda a: a["part"])
-        counts = np.concatenate([from_planes(a["answer"], np.uint32) for a in own])
+        counts = np.concatenate([from_planes(a["answer"], np.uint64) for a in own])
         out.append(counts[np.unique(grams, return_inverse=True)[1]].astype(np.int64))
     return tuple(out)
 

@@ -8,9 +8,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from graphload.llm import bpe, chunks, lm
+from graphload.llm import bpe, chunks, lm, words
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -66,6 +67,14 @@ def test_language_model(spark, monkeypatch):
     assert sum(r["score"] for r in held_out) > 0.7 * sum(r["base_score"] for r in held_out)
 
 
+def test_counts_beyond_32_bits():
+    keys, often = np.array([3, 8], np.uint64), words.to_planes(np.array([3_000_000_000, 1], np.uint32))
+    asked = pa.table({"chunk": [0, 1], "part": [0, 0], "key": [keys.tobytes()] * 2, "n": [often] * 2})
+    answers = [{"part": part, "answer": lm._add_up(asked)["answer"][1].as_py()} for part in (0, 1)]
+    found = lm.Tokens(keys, keys, np.zeros(2, int), np.ones(2, bool))
+    assert [x.tolist() for x in lm._look_up(chunks.Chunk(1, None, None, answers), found)] == [[6_000_000_000, 2]] * 2
+
+
 def test_weights_fit_the_held_out_counts():
     none = lm._SPAN - 1
     likely, even = lm._SPAN // 2 + 20, lm._SPAN // 2
