@@ -51,8 +51,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def leave_out_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leave out documents that hold a passage of a benchmark item."""
-    return _without(docs, decontaminate.find_items(docs, read_table(spark, tables_dir, "benchmark")).where("n_hit > 0"))
+    """Leave out documents that hold a passage of a benchmark item. A whole item shorter
+    than a passage, such as an answer of one word, also occurs in clean documents."""
+    found = decontaminate.find_items(docs, read_table(spark, tables_dir, "benchmark"))
+    return _without(docs, found.where(F.exists("spans", lambda s: s["end"] - s["start"] >= decontaminate.WINDOW)))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -32,6 +32,15 @@ def test_stages_keep_clean_documents(spark, workdir):
     assert got[93]["ids"] == []
 
 
+def test_short_benchmark_items_leave_documents_in(spark, workdir):
+    passage = "one two three four five six seven eight nine ten"
+    items = [(1, "paris"), (2, "the capital of france"), (3, f"{passage} eleven")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    texts = ["We flew to Paris.", "Paris is the capital of France, paris the capital of france", f"so {passage} and on"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.leave_out_benchmark(spark, docs, workdir).collect()} == {0, 1}
+
+
 def test_jobs_cover_every_row_of_the_odd_tables(spark, data_dir):
     folder = os.path.join(data_dir, "odd")
     rows = spark.read.parquet(f"{folder}/documents.parquet").count()
