@@ -12,20 +12,28 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphload.llm import bpe, decontaminate, lines, lm, near, quality, secrets, substrings, topk, toxicity
+from graphload.llm import alignment, bpe, decontaminate, lines, lm, near, quality, secrets, shards, substrings, topk, toxicity
 from graphload.llm.corpus import read_table
 from graphload.llm.labels import fold, labelled_sample
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
+
+SHARDS = 8
 
 #: Models are fitted on about this many labelled documents at most.
 TOXICITY_SAMPLE = 10_000
 QUALITY_SAMPLE = 5_000
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def ranks_path() -> str:
-    """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    return tokenizer_file(RANKS_FILE)
 
 
 def drop_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,3 +136,23 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, judged by the whole corpus."""
+    return alignment.align(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_LEVEL_FILE), tokenizer_file(PIECES_FILE)).measures()
+
+
+def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard of every document, and its place there, along a Hilbert curve through source, language and length."""
+    found = shards.assign_shards(read_table(spark, tables_dir, "documents"), SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    return found.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
