@@ -342,6 +342,13 @@ def edge_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return triplets(kept_edges(spark, tables_dir), clean_users(spark, tables_dir))
 
 
+def interaction_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who interacts with whom by system and device type of both ends, with all subtotals."""
+    from graphload.operators.degrees import interaction_cube as cube
+
+    return cube(edge_triplets(spark, tables_dir))
+
+
 def approx_distinct_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     from graphload.operators.degrees import approx_distinct_endpoints as approx
 
@@ -414,6 +421,27 @@ def label_propagation_communities(spark: SparkSession, tables_dir: str, rounds:
     return label_propagation(*_graph(spark, tables_dir), rounds)
 
 
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep every user sits in the densely connected core of the network."""
+    from graphload.operators.structure import core_numbers as cores
+
+    return cores(*_graph(spark, tables_dir))
+
+
+def reach_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many users everyone reaches within one, two and three hops."""
+    from graphload.operators.structure import reach_estimates as reach
+
+    return reach(*_graph(spark, tables_dir))
+
+
+def strongest_links_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest links that still hold every connected group of users together."""
+    from graphload.operators.structure import strongest_links_forest as forest
+
+    return forest(kept_edges(spark, tables_dir))
+
+
 # Later batches ---------------------------------------------------------------------------------------
 
 
@@ -426,6 +454,15 @@ def upsert_users(spark: SparkSession, tables_dir: str, target: str | None = None
     return write_user_table(merged, path)
 
 
+def registration_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Which registration of each user was current when, over both user tables; stored and read back."""
+    from graphload.operators.history import registration_history as history
+
+    path = (target or job_target(spark, "registration_history", tables_dir)) + "/users_history"
+    both = clean_users(spark, tables_dir).unionByName(clean_users(spark, tables_dir, USER_UPDATES))
+    return sinks.write_side_table(history(both), path)
+
+
 def changed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     from graphload.plans.merge import changed_users as changed
 

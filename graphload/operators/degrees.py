@@ -183,6 +183,23 @@ def edge_triplets(kept: DataFrame, users: DataFrame) -> DataFrame:
     return both.drop("_s", "_d")
 
 
+CUBE_DIMENSIONS = ("src_os", "src_dev_type", "dst_os", "dst_dev_type")
+
+
+def interaction_cube(triplets: DataFrame) -> DataFrame:
+    """Edges, distinct senders and sums of counters by all subsets of the ends' systems and device types.
+
+    A dimension that a row isn't split by is NULL; the triplets' own values never are.
+    Each sender's edges are added up first. The subsets are then formed from those sums,
+    still by sender, so that senders are counted as rows and never listed.
+    """
+    sums = {c: F.sum(F.col(c).cast("decimal(38,0)")).cast("decimal(38,0)").alias(c) for c in ("no_h2h", "no_likes", "no_cbg")}
+    by_sender = triplets.groupBy("from_user", *CUBE_DIMENSIONS).agg(F.count(F.lit(1)).alias("edges"), *sums.values())
+    subsets = [[c for k, c in enumerate(CUBE_DIMENSIONS) if chosen >> k & 1] for chosen in range(1 << len(CUBE_DIMENSIONS))]
+    split = by_sender.groupingSets([["from_user", *s] for s in subsets], "from_user", *CUBE_DIMENSIONS).agg(F.sum("edges").alias("edges"), *sums.values())
+    return split.groupBy(*CUBE_DIMENSIONS).agg(F.sum("edges").alias("edges"), F.count(F.lit(1)).alias("senders"), *sums.values())
+
+
 def approx_distinct_endpoints(edges: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct senders, receivers and names, from HyperLogLog sketches.
 

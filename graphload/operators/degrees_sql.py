@@ -42,6 +42,11 @@ EDGE_TRIPLETS_SQL = (
     "d.os AS dst_os, d.dev_type AS dst_dev_type, d.reg_time AS dst_reg_time "
     "FROM k JOIN w s ON k.from_user = s.from_user JOIN w d ON k.to_user = d.from_user"
 )
+INTERACTION_CUBE_SQL = (
+    f"SELECT src_os, src_dev_type, dst_os, dst_dev_type, count(*) AS edges, count(DISTINCT from_user) AS senders, "
+    f"sum(no_h2h) AS no_h2h, sum(no_likes) AS no_likes, sum(no_cbg) AS no_cbg FROM ({EDGE_TRIPLETS_SQL}) "
+    "GROUP BY CUBE (src_os, src_dev_type, dst_os, dst_dev_type) HAVING count(*) > 0"
+)
 TRIANGLE_COUNT_SQL = (
     _BASE + ", p AS (SELECT DISTINCT least(from_user, to_user) AS a, greatest(from_user, to_user) AS b "
     "FROM k WHERE from_user <> to_user), "

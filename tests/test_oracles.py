@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from graphload import jobs
-from graphload.operators import clean_sql, degrees_sql, edges_sql, reports_sql
+from graphload.operators import clean_sql, degrees_sql, edges_sql, history_sql, reports_sql
 from graphload.plans import load_sql, merge_sql
 
 CASES = [
@@ -50,6 +50,8 @@ CASES = [
     (jobs.suggest_contacts, degrees_sql.SUGGEST_CONTACTS_SQL),
     (jobs.stream_edge_load_skipped, edges_sql.SKIPPED_EDGES_SQL),
     (jobs.triangle_count, degrees_sql.TRIANGLE_COUNT_SQL),
+    (jobs.interaction_cube, degrees_sql.INTERACTION_CUBE_SQL),
+    (jobs.registration_history, history_sql.REGISTRATION_HISTORY_SQL),
     (jobs.upsert_users, merge_sql.UPSERT_USERS_SQL),
     (jobs.changed_users, merge_sql.CHANGED_USERS_SQL),
     (jobs.reresolve_skipped_edges, merge_sql.RERESOLVE_SKIPPED_EDGES_SQL),
