@@ -571,3 +571,11 @@ def stream_edge_load_skipped(spark: SparkSession, tables_dir: str, target: str |
     target = target or _stream_target(spark, "stream_edge_load_skipped", tables_dir, USERS, INTERACTIONS)
     stream_edge_load(spark, tables_dir, target)
     return stream_skipped_edges(spark, target)
+
+
+def stream_registrations_by_day(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Count registrations by day while the rows of both user tables arrive as one stream."""
+    from graphload.streaming.registrations import stream_registrations_by_day as run
+
+    target = target or _stream_target(spark, "stream_registrations_by_day", tables_dir, USER_UPDATES, USERS)
+    return run(spark, [_stream_source(spark, tables_dir, name) for name in (USERS, USER_UPDATES)], target)

@@ -54,6 +54,12 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def version_number(spark: SparkSession, target: str, table: str) -> int | None:
+    """The number of a graph table's current version; None if there is none."""
+    current = current_version(spark, table_path(target, table))
+    return current and int(current.rpartition("-")[2])
+
+
 def _write(df: DataFrame, path: str, mode: str) -> None:
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
@@ -66,18 +72,18 @@ def _write(df: DataFrame, path: str, mode: str) -> None:
     df.write.parquet(f"{path}/version-{last + 1:08d}")
 
 
-def read_side_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A stored table's newest complete version."""
-    current = current_version(spark, path)
+def read_side_table(spark: SparkSession, path: str, schema, version: int | None = None) -> DataFrame:
+    """A stored table's version of that number, or its newest complete one."""
+    current = f"{path}/version-{version:08d}" if version else current_version(spark, path)
     if current is None:
         raise FileNotFoundError(f"there is no complete table in {path}")
     # Streams keep their batches in folders of their own inside the version.
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(current)
 
 
-def read_table(spark: SparkSession, target: str, table: str) -> DataFrame:
-    """A stored graph table, read back with its fixed schema."""
-    return read_side_table(spark, table_path(target, table), TABLE_DDL[table])
+def read_table(spark: SparkSession, target: str, table: str, version: int | None = None) -> DataFrame:
+    """A stored graph table, read back with its fixed schema; the current version unless a number is given."""
+    return read_side_table(spark, table_path(target, table), TABLE_DDL[table], version)
 
 
 def table_exists(spark: SparkSession, target: str, table: str) -> bool:

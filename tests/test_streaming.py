@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import functions as F
 
 from graphload import jobs
@@ -8,6 +10,7 @@ from graphload.plans.load import stored_graph
 from graphload.sources import sinks
 from graphload.sources.files import write_text
 from graphload.streaming.edges import stream_edge_load, stream_skipped_edges
+from graphload.streaming.registrations import late_registrations, stream_registrations_by_day
 from graphload.streaming.users import merge_waiting_batches, read_user_table, stream_user_upserts
 
 from conftest import USER_DDL, rows
@@ -35,9 +38,15 @@ def test_edge_stream_restarts_without_loss_or_repeats(spark, workdir, raw_users,
     assert kept.count() + skipped.count() == clean.edge_records(arrived).count()
 
 
-def test_replayed_edge_batch_does_not_repeat_rows(spark, workdir, raw_users, raw_edges):
-    import os
+def forget_last_batch(checkpoint):
+    """Leave a stream's checkpoint as if it had stopped before it noted its last batch as done."""
+    commits = f"{checkpoint}/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in {str(last), f".{last}.crc"} & {*os.listdir(commits)}:
+        os.remove(f"{commits}/{name}")
 
+
+def test_replayed_edge_batch_does_not_repeat_rows(spark, workdir, raw_users, raw_edges):
     users = clean.user_records(raw_users)
     target = f"{workdir}/graph"
     sinks.write_vertices(add_sentinel_vertex(vertex_rows(users)), target, "overwrite")
@@ -47,11 +56,7 @@ def test_replayed_edge_batch_does_not_repeat_rows(spark, workdir, raw_users, raw
     stream_edge_load(spark, source, target, checkpoint, files_per_batch=1)
     # Stopped after the last batch was written but before it was committed:
     # the restart runs that batch again under the same id.
-    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
-    os.remove(f"{checkpoint}/commits/{commits[-1]}")
-    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
-    if os.path.exists(crc):
-        os.remove(crc)
+    forget_last_batch(checkpoint)
     kept = stream_edge_load(spark, source, target, checkpoint, files_per_batch=1)
     expected = drop_dangling_edges(clean.edge_records(raw_edges), users)
     assert rows(kept) == rows(expected)
@@ -120,3 +125,32 @@ def test_stream_jobs_start_over_when_their_inputs_are_replaced(spark, workdir, r
         assert jobs.stream_user_upserts(spark, workdir).count() == 2
     finally:
         spark.conf.unset("spark.graphload.root")
+
+
+def test_registrations_by_day_count_late_rows_once(spark, workdir):
+    source = f"{workdir}/users"
+    # Days in order of arrival, made up: the second of January comes when it is long closed.
+    arriving = [["2015-01-01", "2015-01-01", "junk"], ["2015-03-01"], ["2015-01-02", "2015-02-27"], ["2015-03-02", None]]
+    target, counts = f"{workdir}/target", []
+    for k, days in enumerate(arriving):
+        times = [d if d in (None, "junk") else f"{d} 10:00:00" for d in days]
+        users = [(f"u{k}", None, None, t, None, None) for t in times] + [(None, None, None, "2015-01-01 00:00:00", 1, 1)]
+        spark.createDataFrame(users, USER_DDL).coalesce(1).write.parquet(f"{source}/part={k}")
+        counts = stream_registrations_by_day(spark, [(source, None)], target, delay_days=7).collect()
+    # Stopped after the last batch was written but before it was noted as done.
+    forget_last_batch(f"{target}/checkpoint")
+    again = stream_registrations_by_day(spark, [(source, None)], target, delay_days=7).collect()
+    assert {(str(r["day"]), r["registrations"], r["late"]) for r in again} == {
+        ("2015-01-01", 2, 0), ("2015-01-02", 1, 1), ("2015-02-27", 1, 0), ("2015-03-01", 1, 0), ("2015-03-02", 1, 0), ("None", 2, 0),
+    }
+    assert sorted(again, key=str) == sorted(counts, key=str)
+    assert [r["reg_time"] for r in late_registrations(spark, target).collect()] == ["2015-01-02 10:00:00"]
+
+
+def test_registrations_by_day_equal_a_count_of_both_tables(spark, data_dir, workdir):
+    folder = f"{data_dir}/sf0.001"
+    users = jobs.raw_users(spark, folder).unionByName(jobs.raw_users(spark, folder, jobs.USER_UPDATES)).where("from_user is not null")
+    read = F.try_to_timestamp(F.substring("reg_time", 1, 19), F.lit("yyyy-MM-dd HH:mm:ss"))
+    day = F.when(F.length(F.substring("reg_time", 1, 19)) == 19, read).cast("date")
+    found = jobs.stream_registrations_by_day(spark, folder, workdir)
+    assert rows(found, "day", "registrations") == rows(users.groupBy(day.alias("day")).count())
