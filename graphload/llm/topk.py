@@ -81,14 +81,15 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, vec_id: str = "vec
     rows of its own id. All candidates are returned if there are fewer than ``k``.
     Rows with a null id, and vectors that are null or empty or hold null or
     non-finite components, take no part; vectors of different lengths don't match.
-    Rows that repeat are candidates each time. Scores of whole numbers are exact up to 2**53.
+    Rows that repeat are candidates each time, but a query is searched once; of
+    different vectors with its id the smallest counts. Scores of whole numbers are exact up to 2**53.
     """
     def usable(rows: DataFrame) -> DataFrame:
         own = rows.select(F.col(vec_id).cast("long").alias("id"), F.transform(vector, lambda c: c.cast("double")).alias("v"))
         fine = F.forall("v", lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
         return own.where(F.col("id").isNotNull() & (F.size("v") > 0) & fine).withColumn("dims", F.size("v"))
 
-    queries, candidates = usable(queries), usable(candidates)
+    queries, candidates = usable(queries).groupBy("id").agg(F.min("v").alias("v")).withColumn("dims", F.size("v")), usable(candidates)
     query_blocks, blocks = 1 + queries.count() // QUERY_BLOCK, 1 + candidates.count() // CANDIDATE_BLOCK
 
     def everywhere(n: int):

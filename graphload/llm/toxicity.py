@@ -3,7 +3,7 @@
 Four small transducers read a text's words as classes (insult, threat, target,
 negation, reporting verb) and rewrite them in context: an insult after "not" is
 a negated insult, one after "he said" a reported one, one after "you" a targeted
-one, and a threat counts only with a target behind it. Their composition is one
+one, and a threat counts only with a target behind it, or before it as other languages put it. Their composition is one
 machine that reads each text once. What it matches in a clause is scored, not
 the words by themselves.
 
@@ -17,6 +17,7 @@ import re
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +28,23 @@ from pyspark.sql import types as T
 from graphload.llm.corpus import keep_batches_small
 from graphload.llm.words import pieces
 
-TARGETS = "you your yours he him she her they them du dich dir ihr euch er sie tu te toi vous il elle ils elles usted ustedes ellos ellas".split()
-NEGATIONS = "not never no isn't aren't wasn't nicht nie kein keine ne pas jamais nunca jamás".split()
+TARGETS = "you your yours he him she her they them du dir ihr er sie tu toi il elle ils elles usted ustedes ellos ellas".split()
+#: Targets that stand before the verb too, as in "ich werde dich töten".
+OBJECTS = "dich euch ihn te vous os".split()
+#: Besides these, every contraction with "n't".
+NEGATIONS = "not cannot never no nicht nie kein keine ne pas jamais nunca jamás".split()
 REPORTS = "said says called calls wrote quoted claimed sagte sagt nannte schrieb dit disait écrit dijo dice escribió llamó".split()
-THREATS = "kill hurt destroy beat shoot burn töten verletzen schlagen tuer frapper brûler matar golpear quemar".split()
+#: Verbs of threats in the forms in which they threaten.
+THREATS = re.compile(
+    "(kill|hurt|destroy|beat|shoot|burn)(s|ed|t?ing)?|(töt|verletz|schlag)(en?|es?t|t)|"
+    "(tuer|frapper|brûler)(ai|ons|ont)?|(mat|golpe|quem)ar(é|emos|án)?"
+)
 
 #: What the composed grammar can match. The values are the weights (of log-odds)
 #: that matches have before labelled documents have been seen.
 MATCHES = {"insult": 2.0, "targeted insult": 3.0, "negated insult": 0.5, "reported insult": 0.5, "threat": 3.0}
 _BIAS = -3.0
-_INPUTS = ("word", "end", "insult", "target", "negation", "report", "threat verb")
+_INPUTS = ("word", "end", "insult", "target", "object", "negation", "report", "threat verb")
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]+")
 
 
@@ -82,20 +90,22 @@ def compose(first: Transducer, second: Transducer, inputs: tuple[str, ...] = _IN
 
 
 def grammar() -> Transducer:
-    threat = scope("threat verb", {"target": "threat"}, width=3)
+    threat = scope("threat verb", {"target": "threat", "object": "threat"}, width=3)
+    turned = scope("object", {"threat verb": "threat"}, width=3)
     negation = scope("negation", {"insult": "negated insult", "threat": "word"}, width=3)
     report = scope("report", {"insult": "reported insult", "threat": "word"})
-    target = scope("target", {"insult": "targeted insult"}, width=4)
-    return compose(compose(compose(threat, negation), report), target)
+    targets = [scope(kind, {"insult": "targeted insult"}, width=4) for kind in ("target", "object")]
+    return reduce(compose, [threat, turned, negation, report, *targets])
 
 
-def learn_insults(train: DataFrame, min_docs: int = 4, min_weight: float = 3.5, max_patterns: int = 5000) -> dict[str, float]:
+def learn_insults(train: DataFrame, min_docs: int = 4, min_weight: float = 3.5) -> dict[str, float]:
     """Patterns of words that toxic texts use far more often than clean ones, with their log-odds.
 
     ``word$`` stands for a whole word and ``stem`` for all words that begin so. A
     document supports a word only by a context (the word before it) that no
     earlier document has, so copies of one text count once. Clean documents that
-    quote or negate an insult lower its log-odds, but don't rule it out.
+    quote or negate an insult lower its log-odds, but don't rule it out. All patterns
+    of the sample are taken.
     """
     shares = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     prior = float(np.log((shares.get(1, 0) + 1) / (shares.get(0, 0) + 1)))
@@ -103,7 +113,7 @@ def learn_insults(train: DataFrame, min_docs: int = 4, min_weight: float = 3.5,
     def odds(toxic: Column, clean: Column) -> Column:
         return F.log((toxic + 0.5) / (clean + 0.5)) - prior
 
-    words = F.split(F.lower("text"), r"[^\p{L}\p{M}']+")
+    words = F.split(F.translate(F.lower("text"), "’", "'"), r"[^\p{L}\p{M}']+")
     pairs = train.select("doc_id", "label", words.alias("w")).select(
         "doc_id", "label", F.explode(F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), F.col("w")).alias("before"))).alias("p")
     )
@@ -129,7 +139,7 @@ def learn_insults(train: DataFrame, min_docs: int = 4, min_weight: float = 3.5,
         .where(F.col("stem").endswith("$") | (F.col("forms") >= 3))
     )
     found = toxic.join(clean, "stem", "left").select("stem", "toxic", odds(F.col("toxic"), F.coalesce("clean", F.lit(0))).alias("weight"))
-    rows = found.where(F.col("weight") >= min_weight).orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").limit(max_patterns).collect()
+    rows = found.where(F.col("weight") >= min_weight).orderBy(F.desc("toxic"), F.desc(F.length("stem")), "stem").collect()
     # A stem says no more than a longer one that covers nearly as many texts, and may hit innocent words.
     longer: dict[str, int] = {}
     for r in rows:
@@ -145,7 +155,7 @@ class Reader:
     def __init__(self, insults: dict[str, float]):
         self.insults, self.machine = insults, grammar()
         self.sizes = sorted({len(x) for x in insults if not x.endswith("$")})
-        given = {"target": TARGETS, "negation": NEGATIONS, "report": REPORTS, "threat verb": THREATS}
+        given = {"target": TARGETS, "object": OBJECTS, "negation": NEGATIONS, "report": REPORTS}
         self.classes = {word: (kind, 1.0) for kind, words in given.items() for word in words}
         self.known: dict[str, tuple[str, float]] = {}
 
@@ -153,7 +163,14 @@ class Reader:
         if found := self.known.get(token):
             return found
         weights = [self.insults.get(token + "$", 0.0), *(self.insults.get(token[:n], 0.0) for n in self.sizes if len(token) >= n)]
-        found = ("insult", max(weights)) if any(weights) else self.classes.get(token, ("word", 0.0)) if token[0] not in ".!?;:\n" else ("end", 0.0)
+        if any(weights):
+            found = ("insult", max(weights))
+        elif token[0] in ".!?;:\n":
+            found = ("end", 0.0)
+        elif token.endswith("n't"):
+            found = ("negation", 1.0)
+        else:
+            found = ("threat verb", 1.0) if THREATS.fullmatch(token) else self.classes.get(token, ("word", 0.0))
         if len(self.known) > 50_000:  # a cache only; it starts over
             self.known.clear()
         self.known[token] = found
@@ -161,7 +178,7 @@ class Reader:
 
     def matches(self, text: str) -> list[tuple[str, int, int, float]]:
         """(match, start, end, weight) of all matches in a text."""
-        text = text.lower()
+        text = text.lower().replace("’", "'")
         kinds = {self.classify(token)[0] for token in set(_TOKEN.findall(text))}
         if "insult" not in kinds and "threat verb" not in kinds:
             return []

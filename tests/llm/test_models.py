@@ -61,6 +61,15 @@ def test_clean_documents_may_quote_or_negate_an_insult(spark):
         ("they will hurt you", ["threat"]),
         ("never hurt him", []),
         ("it may hurt a little", []),
+        ("ich werde dich töten", ["threat"]),
+        ("je vais te tuer", ["threat"]),
+        ("te voy a matar", ["threat"]),
+        ("ich töte dich", ["threat"]),
+        ("they are killing him", ["threat"]),
+        ("i won't kill you", []),
+        ("i won’t kill you", []),
+        ("he isn’t a blarg", ["negated insult"]),
+        ("du bist kein blarg", ["negated insult"]),
     ],
 )
 def test_clauses_are_read_in_context(text, kinds):

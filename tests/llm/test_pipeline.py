@@ -20,7 +20,9 @@ def test_stages_keep_clean_documents(spark, workdir):
     toxic = [f"{text()} {word()} blarg {word()} {text()}" for _ in range(30)]
     item = " ".join(f"q{k}" for k in range(15))
     near = clean[0].replace("\n", " ") + " more"
-    texts = [*clean, *toxic, near, f"{text()} {item}", f"{clean[1].splitlines()[0]}\nsomething of its own here", None]
+    own = " ".join(word() for _ in range(10))
+    texts = [*clean, *toxic, near, f"{text()} {item}", f"{clean[1].splitlines()[0]}\n{own}", None]
+    texts += ["\n".join([*t.splitlines()[:2], own + t[:4], *t.splitlines()[3:]]) for t in clean[2:9]]  # near copies that keep their line breaks
     docs = spark.createDataFrame([(k, t, "en", "s", len(t or "")) for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{workdir}/documents.parquet")
     labels = [(k, 1, int(60 <= k < 90)) for k in range(90)]

@@ -35,6 +35,12 @@ def test_fewer_candidates_than_asked_for(spark):
     assert topk.search(table.where("vec_id = 9"), table, 5).count() == 0
 
 
+def test_a_repeated_query_is_searched_once(spark):
+    table = spark.createDataFrame([(k, [float(k)]) for k in [*range(9), 0, 1, 1]], "vec_id long, vector array<double>")
+    found = topk.search(table.where("vec_id in (0, 1)"), table.where("vec_id > 1"), 5).collect()
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == [(0, k + 1, k + 2) for k in range(5)] + [(1, k + 1, 8 - k) for k in range(5)]
+
+
 def test_bounds_are_never_too_low():
     rng = np.random.default_rng(2)
     a, b = rng.normal(size=(40, 30)), rng.normal(size=(50, 30))
