@@ -36,10 +36,19 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return toxicity.score(docs, model).where("toxicity < 0.5").select(*docs.columns)
 
 
+#: A document of which less than this share is left once repeated lines are cut is a copy.
+LEAST_LEFT = 0.25
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut lines that an earlier document has. Every document stays, if only with an
-    empty text, and one that loses nothing stays as it is."""
+    """Cut lines that earlier documents have, and leave out documents of which hardly anything remains.
+
+    Those are copies or near copies with other line breaks or a few lines of their own.
+    As stumps the next stage would no longer recognise them. A document that loses
+    nothing stays as it is, also if it is empty.
+    """
     found = lines.drop_repeated_lines(docs)
+    found = found.where((F.col("n_dropped") == 0) | (F.char_length("kept") >= LEAST_LEFT * F.char_length("text")))
     changed = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
     columns = [F.when(F.col("n_dropped") > 0, changed[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in docs.columns]
     return found.select(*columns)
