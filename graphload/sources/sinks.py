@@ -95,13 +95,17 @@ def phase_path(target: str, phase: str) -> str:
     return f"{target.rstrip('/')}/_load_state/{phase}"
 
 
+def _void_notes(spark: SparkSession, target: str) -> None:
+    """Added rows make the graph differ from what a load left, so a later load must not take it for its own."""
+    for phase in ("vertices", "edges"):
+        if exists(spark, phase_path(target, phase)):
+            write_text(spark, phase_path(target, phase), "changed")
+
+
 def _write_graph_table(df: DataFrame, target: str, table: str, mode: str) -> DataFrame:
-    """Write a table of the graph. Added rows make it differ from what a load left, so the load's notes are void."""
     spark = df.sparkSession
     if mode == "append":
-        for phase in ("vertices", "edges"):
-            if exists(spark, phase_path(target, phase)):
-                write_text(spark, phase_path(target, phase), "changed")
+        _void_notes(spark, target)
     _write(df, table_path(target, table), mode)
     return read_table(spark, target, table)
 
@@ -148,6 +152,12 @@ def write_batch(df: DataFrame, target: str, table: str, name: str) -> None:
     df.write.mode("overwrite").parquet(f"{current}/batch-{name}")
 
 
+def add_batch(df: DataFrame, target: str, table: str, name: str) -> None:
+    """Add a named batch to a loaded graph's table. Adding it again replaces it, until the table is overwritten."""
+    _void_notes(df.sparkSession, target)
+    write_batch(df, target, table, name)
+
+
 def create_graph_tables(spark: SparkSession, target: str, database: str | None = None) -> DataFrame:
     """Register the three graph tables in the catalog over their newest versions.
 
