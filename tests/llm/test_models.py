@@ -1,6 +1,7 @@
 """Learned scores on held-out rows. All texts are made up for the tests."""
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -138,6 +139,32 @@ def test_keys_without_a_pattern_are_no_counter_examples(spark):
     assert all(len(r["secrets"]) == r["n"] for r in secrets.find_secrets(new, tagger).collect())
 
 
+def test_tagger_finds_forms_of_keys_left_out_of_training(spark):
+    """All keys here are made up for the test."""
+    rng = random.Random(11)
+
+    def drawn(signs, n):
+        return "".join(rng.choices(string.ascii_letters + string.digits + signs, k=n))
+
+    texts = [f"{prose(rng, 20)} {credential(rng, 'token') if k % 3 == 0 else ''} {prose(rng, 10)}" for k in range(600)]
+    tagger = secrets.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    keys = [key for _ in range(50) for key in ("ghp_" + drawn("", 36), "AIza" + drawn("-_", 35), f"eyJ{drawn('', 33)}.eyJ{drawn('-_', 60)}.{drawn('-_', 43)}", f'pwd = "{drawn("", 20)}"')]
+    harmless = ["https://www.example.com/articles/2019/07/how-to-cook-rice", "2019-07-12T10:11:12Z", "getElementsByClassName", "1,234,567.89", "john.smith1984@mail7.example.com", ""]
+    rows = [(f"{prose(rng, 12)} {x} {prose(rng, 12)}", secret) for x, secret in [*((k, 1) for k in keys), *((h, 0) for h in harmless * 5)]]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "text string, secret int"), tagger).collect()
+    assert sum(bool(r["secrets"]) for r in found if r["secret"]) >= 0.9 * len(keys)
+    assert not any(r["secrets"] for r in found if not r["secret"])
+
+
+def test_altered_copies_mark_what_they_put_in():
+    text = "ü token=abcdefghijkl, 0123456789abcdef0 end"
+    for copy in range(20):
+        altered, places = secrets.redraw(text, secrets.find_patterns(text), copy)
+        (a, _, b), (c, _, d) = places
+        assert altered.startswith("ü ") and altered[d:] == " end" and ", " in altered[b:c] and not set(altered[a:b] + altered[c:d]) & {" "}
+        assert secrets.redraw(text, secrets.find_patterns(text), copy) == (altered, places)
+
+
 def test_tagger_learns_from_a_rare_pattern(spark):
     rng = random.Random(8)
     texts = [f"{prose(rng, 20)} {credential(rng, 'token') if k == 150 else ''}" for k in range(300)]
