@@ -332,8 +332,9 @@ def fit(docs: DataFrame, text: str = "text", max_docs: int = 20_000, max_passage
     marked = texts.withColumn("sampled", F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
     passages = marked.mapInArrow(_passages, "kind int, key long, x array<int>, tags array<int>").dropDuplicates(["key"])
     order = Window.partitionBy("kind").orderBy("key")
+    # The limit that all kinds have is a constant, so Spark applies it before it brings a kind's passages together.
     most = F.array(*(F.lit(int(share * max_passages)) for share in _SHARES))[F.col("kind")]
-    rows = passages.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).orderBy("kind", "key").collect()
+    rows = passages.withColumn("rank", F.row_number().over(order)).where((F.col("rank") <= int(max(_SHARES) * max_passages)) & (F.col("rank") <= most)).orderBy("kind", "key").collect()
     if not any(r["kind"] == 0 for r in rows):
         return None
     x, y = np.full((len(rows), PASSAGE, len(_SIZES)), -1), np.full((len(rows), PASSAGE), -1)
