@@ -1,10 +1,11 @@
 """A count-min sketch of a whole corpus, kept in blocks that never meet in one place.
 
 Each chunk of documents sketches its own n-grams: it marks, in every row of the
-sketch, the counters that they fall on. The chunks' sketches are merged block by
-block, and each chunk gets back the merged counters that it marked. So a chunk
-learns in how many chunks an n-gram may occur. The estimate is never too low,
-and the sketch is as wide as the corpus needs.
+sketch, the counters that they fall on. Runs of blocks make a part. A chunk sends
+one row to each part at most, however wide the sketch is; a part merges its blocks
+one after another, and each chunk gets back the merged counters that it marked. So
+a chunk learns in how many chunks an n-gram may occur. The estimate is never too
+low, and the sketch is as wide as the corpus needs.
 """
 
 from __future__ import annotations
@@ -30,49 +31,60 @@ def _counters(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     return mix(hashes + np.uint64(0x632BE59BD9B4E019 * (row + 1) % (1 << 64))) >> np.uint64(64 - bits)
 
 
+def marks(hashes: np.ndarray, text_bytes: int, parts: int, rows: int = 2) -> dict:
+    """The counters that a chunk's hashes fall on: for each part that has any, how many lie in each of its blocks, and their places there."""
+    bits = counter_bits(text_bytes)
+    marked = np.concatenate([distinct(_counters(hashes, row, bits)) + np.uint64(row << bits) for row in range(rows)])
+    blocks = (marked >> np.uint64(BLOCK_BITS)).astype(np.int64)
+    first = np.arange(parts + 1) * (rows << (bits - BLOCK_BITS)) // parts
+    edges = np.searchsorted(blocks, first)
+    used = np.flatnonzero(np.diff(edges))
+    ranges = [slice(edges[k], edges[k + 1]) for k in used]
+    # Apart, the sorted high bytes compress to nearly nothing.
+    low, high = marked.astype(np.uint16), (marked >> np.uint64(16)).astype(np.uint8)
+    return {
+        "part": used.astype(np.int32),
+        "sizes": [np.bincount(blocks[r] - first[k], minlength=first[k + 1] - first[k]).astype(np.int32).tobytes() for k, r in zip(used, ranges, strict=True)],
+        "low": [low[r].tobytes() for r in ranges],
+        "high": [high[r].tobytes() for r in ranges],
+    }
+
+
 def estimates(chunks: Chunks, hashes_of: Callable[[Chunk], np.ndarray], rows: int = 2) -> DataFrame:
     """The chunks' table with the merged counters of their hashes; ``read`` looks them up."""
-    bits = counter_bits(chunks.bytes)
+    size, parts = chunks.bytes, chunks.parts
 
     def mark(chunk: Chunk) -> dict:
-        hashes = hashes_of(chunk)
-        parts, low, high = [], [], []
-        for row in range(rows):
-            marked = distinct(_counters(hashes, row, bits))
-            blocks = marked >> np.uint64(BLOCK_BITS)
-            edges = np.flatnonzero(np.diff(blocks, prepend=-1)) if len(marked) else []
-            for a, b in zip(edges, [*edges[1:], len(marked)], strict=True):
-                parts.append((row << (bits - BLOCK_BITS)) + int(blocks[a]))
-                # Apart, the sorted high bytes compress to nearly nothing.
-                low.append(marked[a:b].astype(np.uint16).tobytes())
-                high.append((marked[a:b] >> np.uint64(16)).astype(np.uint8).tobytes())
-        return {"chunk": [chunk.number] * len(parts), "part": parts, "low": low, "high": high}
-
-    return return_answers(chunks, answer(on_chunks(chunks.table, mark, "chunk long, part int, low binary, high binary"), _merge))
-
+        found = marks(hashes_of(chunk), size, parts, rows)
+        return {"chunk": [chunk.number] * len(found["part"]), **found}
 
-def _merge(marks: pa.Table) -> list[bytes]:
-    counters = np.zeros(1 << BLOCK_BITS, np.uint16)
+    return return_answers(chunks, answer(on_chunks(chunks.table, mark, "chunk long, part int, sizes binary, low binary, high binary"), merge))
 
-    def marked(k: int) -> np.ndarray:
-        low, high = (np.frombuffer(marks[c][k].as_py(), t) for c, t in (("low", np.uint16), ("high", np.uint8)))
-        return low + (high.astype(np.int64) << 16)
 
-    for k in range(len(marks)):
-        at = marked(k)
-        counters[at] += counters[at] < 65535
-    np.minimum(counters, 255, out=counters)
-    return [counters[marked(k)].astype(np.uint8).tobytes() for k in range(len(marks))]
+def merge(marked: pa.Table) -> list[bytes]:
+    """For each chunk's marks in one part, how many chunks marked the same counter (255: that many or more)."""
+    sizes, low, high = ([np.frombuffer(x.as_py(), t) for x in marked[c]] for c, t in (("sizes", np.int32), ("low", np.uint16), ("high", np.uint8)))
+    ends = [np.cumsum(x) for x in sizes]
+    out = [np.empty(len(x), np.uint8) for x in low]
+    counters = np.empty(1 << BLOCK_BITS, np.uint16)
+    for block in range(len(sizes[0])):
+        counters[:] = 0
+        ranges = [slice(end[block] - size[block], end[block]) for end, size in zip(ends, sizes, strict=True)]
+        places = [low[k][r] + (high[k][r].astype(np.int64) << 16) for k, r in enumerate(ranges)]
+        for at in places:
+            counters[at] += counters[at] < 65535
+        for own, r, at in zip(out, ranges, places, strict=True):
+            own[r] = np.minimum(counters[at], 255)
+    return [x.tobytes() for x in out]
 
 
 def read(chunk: Chunk, hashes: np.ndarray, text_bytes: int, rows: int = 2) -> np.ndarray:
-    """For each of the chunk's hashes, in how many chunks it may occur (255: that many or more)."""
+    """For each of the chunk's hashes, which must be all that it marked, in how many chunks it may occur (255: that many or more)."""
     bits = counter_bits(text_bytes)
-    answers = sorted(chunk.answers, key=lambda a: a["part"])
+    merged = np.frombuffer(b"".join(a["answer"] for a in sorted(chunk.answers, key=lambda a: a["part"])), np.uint8)
     out = np.full(len(hashes), 255, np.uint8)
     for row in range(rows):
-        own = [np.frombuffer(a["answer"], np.uint8) for a in answers if a["part"] >> (bits - BLOCK_BITS) == row]
-        if own:
-            _, place = np.unique(_counters(hashes, row, bits), return_inverse=True)
-            np.minimum(out, np.concatenate(own)[place], out=out)
+        marked, place = np.unique(_counters(hashes, row, bits), return_inverse=True)
+        np.minimum(out, merged[: len(marked)][place], out=out)
+        merged = merged[len(marked) :]
     return out
