@@ -142,7 +142,8 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id:
 
     own = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("digest"), F.col(text).alias("text"))
     read = own.mapInArrow(run, f"doc_id {dict(own.dtypes)['doc_id']}, digest long, n_words long, prints array<{_PRINT}>")
-    theirs = prints.select("print", "item_id", F.col("before").alias("item_before"), F.col("after").alias("item_after"))
+    # Many items may share a phrase, so equal places of all items are joined as one row.
+    theirs = prints.groupBy("print", F.col("before").alias("item_before"), F.col("after").alias("item_after")).agg(F.collect_set("item_id").alias("item_ids"))
     if prints.count() <= BROADCAST_ROWS:
         theirs = F.broadcast(theirs)
     hits = read.select("doc_id", "digest", "n_words", F.explode_outer("prints").alias("p")).select("doc_id", "digest", "n_words", "p.*").join(theirs, "print", "left")
@@ -153,7 +154,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, doc_id:
     per_doc = hits.groupBy("doc_id", "digest").agg(
         F.first("n_words").alias("n_words"),
         F.sort_array(F.collect_set(F.when(whole, span))).alias("spans"),
-        F.sort_array(F.collect_set(F.when(whole, F.col("item_id")))).alias("items"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.when(whole, F.col("item_ids")))))).alias("items"),
     )
     # Spans are sorted by their start, so each adds what lies beyond the furthest end so far.
     covered = F.aggregate(

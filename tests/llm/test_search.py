@@ -84,6 +84,14 @@ def test_benchmark_passages(spark, monkeypatch, window, broadcast):
     assert sorted((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in got.collect()) == sorted(expected)
 
 
+def test_many_items_share_a_phrase(spark):
+    phrase = " ".join(f"p{k}" for k in range(25))
+    items = spark.createDataFrame([(k, f"{phrase} own{k} " + " ".join(f"i{k}x{j}" for j in range(9))) for k in range(1000)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"so {phrase} end"), (2, " ".join(phrase.split()[17:]) + " own7 i7x0 end"), (3, "p1 p2 p3")], "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_hit"], r["items"]) for r in decontaminate.find_items(docs, items).collect()}
+    assert got == {1: (25, list(range(1000))), 2: (10, [7]), 3: (0, [])}
+
+
 def test_nothing_to_find(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
