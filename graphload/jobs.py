@@ -365,16 +365,14 @@ def approx_degree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Kept edges (ends only) and distinct clean names, each materialised once in the checkpoint folder.
+    """Kept edges (ends only), and distinct clean names written once to the checkpoint folder.
 
-    Iterative algorithms read both many times; materialising them keeps the
-    cleaning and resolution joins from being recomputed in every round.
+    The algorithms read the edges once, to store the distinct pairs that their rounds work on.
     """
-    from graphload.operators.algorithms import materialise
+    from graphload.settings import stored
 
-    kept = materialise(kept_edges(spark, tables_dir).select("from_user", "to_user"))
-    names = materialise(clean_users(spark, tables_dir).select("from_user").distinct())
-    return kept, names
+    kept = kept_edges(spark, tables_dir).select("from_user", "to_user")
+    return kept, stored(clean_users(spark, tables_dir).select("from_user").distinct())
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:

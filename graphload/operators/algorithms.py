@@ -2,7 +2,7 @@
 
 Vertices are the distinct clean user names; names themselves are the vertex
 ids, so "smallest member" is plain binary string order. Every loop cuts its
-lineage each round with a reliable checkpoint in the session's checkpoint
+lineage each round with a table in the session's checkpoint
 folder, so a lost executor recomputes at most one round, and every loop ends
 on an exact fixpoint test (one small aggregate per round), never on a row or
 candidate cap.
@@ -10,15 +10,17 @@ candidate cap.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from graphload.settings import materialise
+from graphload.settings import stored
 
 
-_cut = materialise  # a round's state, or a small side that many rows of one key join
+_cut = stored  # a round's state, or a small side that many rows of one key join
 
 
 def simple_pairs(kept: DataFrame) -> DataFrame:
@@ -42,49 +44,44 @@ def directed_pairs(kept: DataFrame) -> DataFrame:
 # Weakly connected components -----------------------------------------------------------------
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
-    """Link every neighbour larger than v to the smallest node of v's closed neighbourhood."""
-    both = pairs.select(F.col("a").alias("v"), F.col("b").alias("u")).unionAll(
-        pairs.select(F.col("b").alias("v"), F.col("a").alias("u"))
-    )
-    smallest = _cut(both.groupBy("v").agg(F.min("u").alias("m")).select("v", F.least("v", "m").alias("m")))
-    linked = both.where(F.col("u") > F.col("v")).join(smallest, "v")
-    return linked.select(F.col("m").alias("a"), F.col("u").alias("b")).distinct()
-
-
-def _small_star(pairs: DataFrame) -> DataFrame:
-    """Link v and its smaller neighbours to the smallest of them."""
-    smallest = _cut(pairs.groupBy(F.col("b").alias("v")).agg(F.min("a").alias("m")))
-    linked = pairs.join(smallest, pairs["b"] == smallest["v"])
-    neighbours = linked.where(F.col("a") != F.col("m")).select(F.col("m").alias("a"), F.col("a").alias("b"))
-    centre = smallest.select(F.col("m").alias("a"), F.col("v").alias("b"))
-    return neighbours.unionAll(centre).distinct()
+def follow(steps: DataFrame) -> DataFrame:
+    """(node, root): where the pointers (node, to) lead in the end. Roots point at themselves.
 
-
-def _is_star_forest(pairs: DataFrame) -> bool:
-    """True when every pair is (centre, leaf): no leaf has two pairs and no centre is a leaf."""
-    roles = pairs.select(F.col("b").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionAll(
-        pairs.select(F.col("a").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
-    )
-    per_node = roles.groupBy("n").agg(F.sum("leaf").alias("leaf"), F.sum("centre").alias("centre"))
-    bad = per_node.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0)))
-    return bad.limit(1).count() == 0
+    Each round doubles the steps taken.
+    """
+    while True:
+        further = steps.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        moved = _cut(steps.join(further, "to").select("node", F.col("next").alias("to"), (F.col("next") != F.col("to")).alias("moved")))
+        steps = moved.select("node", "to")
+        if moved.where("moved").limit(1).count() == 0:
+            return steps.withColumnRenamed("to", "root")
 
 
 def component_labels(pairs: DataFrame) -> DataFrame:
     """(node, component) of every node that isn't the smallest of its component.
 
-    ``pairs`` are undirected links (a, b) between nodes of any ordered type.
-    Alternates large-star and small-star rounds (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", SoCC 2014), which needs O(log^2 n)
-    rounds; each round is two aggregations and two joins, with no per-vertex
-    neighbour lists.
+    ``pairs`` are undirected links (a, b) between nodes of any ordered type. In each
+    round every node joins its smallest neighbour if that is smaller than itself, and
+    all that has joined becomes one node, named by its smallest. A node that no other
+    joins has a neighbour that joined a smaller one, so it joins that in the next
+    round. Two rounds thus at least halve the nodes of every component, whatever its
+    shape. No neighbour lists are built.
     """
-    ordered = pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = _cut(ordered.distinct())
-    while not _is_star_forest(pairs):
-        pairs = _cut(_small_star(_large_star(pairs)))
-    return pairs.select(F.col("b").alias("node"), F.col("a").alias("component"))
+    links = _cut(pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    rounds = []
+    while links.limit(1).count():
+        both = links.unionAll(links.select("b", "a")).toDF("node", "to")
+        roots = follow(_cut(both.groupBy("node").agg(F.min("to").alias("to")).select("node", F.least("node", "to").alias("to"))))
+        rounds.append(roots)
+        a, b = (roots.toDF(side, f"{side}_root") for side in ("a", "b"))
+        between = links.join(a, "a").join(b, "b").where("a_root != b_root")
+        links = _cut(between.select(F.least("a_root", "b_root").alias("a"), F.greatest("a_root", "b_root").alias("b")).distinct())
+    if not rounds:
+        return links.toDF("component", "node").select("node", "component")
+    labels = rounds.pop()
+    while rounds:
+        labels = rounds.pop().join(labels.toDF("root", "last"), "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+    return _cut(labels.where("node != root").select("node", F.col("root").alias("component")))
 
 
 def connected_components(kept: DataFrame, names: DataFrame) -> DataFrame:
@@ -100,18 +97,31 @@ def connected_components(kept: DataFrame, names: DataFrame) -> DataFrame:
 # Strongly connected components ---------------------------------------------------------------
 
 
-def _trim(active: DataFrame, arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split off vertices without an incoming or without an outgoing arc: each is its own component."""
-    has_out = arcs.select(F.col("src").alias("v")).distinct().withColumn("o", F.lit(True))
-    has_in = arcs.select(F.col("dst").alias("v")).distinct().withColumn("i", F.lit(True))
-    flags = active.join(has_out, "v", "left").join(has_in, "v", "left")
-    trivial = flags.where(F.col("o").isNull() | F.col("i").isNull()).select("v")
-    return trivial, flags.where(F.col("o") & F.col("i")).select("v")
-
+def _lone(active: DataFrame, arcs: DataFrame, end: str, start: str) -> DataFrame:
+    """(v, component) of vertices whose component shows by following single arcs back from ``end`` to ``start``.
 
-def _restrict(arcs: DataFrame, live: DataFrame) -> DataFrame:
-    keep_src = arcs.join(live.select(F.col("v").alias("src")), "src", "left_semi")
-    return keep_src.join(live.select(F.col("v").alias("dst")), "dst", "left_semi").select("src", "dst")
+    A vertex with one incoming arc can only lie on a cycle with that arc's source. So
+    where such arcs lead back to a vertex that has none, all vertices passed are
+    components of their own. Where they lead into a circle, the circle is a component, and
+    what hangs on it is not part of it. Each round doubles the steps taken, so long
+    chains take few. With the ends swapped, the same holds for outgoing arcs.
+    """
+    sources = arcs.groupBy(F.col(end).alias("v")).agg(F.min(start).alias("to"), F.count(F.lit(1)).alias("n"))
+    single = _cut(active.join(sources, "v", "left").where("n is null or n = 1").select("v", "to"))
+    steps, circling = single, -1
+    while True:
+        open_ends = steps.agg(F.count_distinct("to")).first()[0]
+        if open_ends == circling or not open_ends:  # the places reached only get fewer until all lie on circles
+            break
+        circling = open_ends
+        further = steps.select(F.col("v").alias("to"), F.col("to").alias("next"), F.lit(True).alias("known"))
+        # A vertex that leads to one with several arcs drops out.
+        steps = _cut(steps.join(further, "to", "left").where("to is null or known").select("v", F.col("next").alias("to")))
+    if not open_ends:
+        return steps.select("v", F.col("v").alias("component"))
+    circles = _cut(steps.where("to is not null").select(F.col("to").alias("v")).distinct())
+    labels = component_labels(single.join(circles, "v", "left_semi").toDF("a", "b")).withColumnRenamed("node", "v")
+    return _cut(steps.select("v").join(labels, "v", "left").select("v", F.coalesce("component", "v").alias("component")))
 
 
 def _forward_colours(live: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -165,29 +175,33 @@ def _backward_reach(colours: DataFrame, arcs: DataFrame) -> DataFrame:
 def strongly_connected_components(kept: DataFrame, names: DataFrame) -> DataFrame:
     """Strongly connected components of the directed graph, named by their smallest member.
 
-    Rounds of: trim vertices without in- or out-arcs (singletons); colour each
-    vertex with the smallest vertex that reaches it; the vertices that reach
-    their colour back form that colour's component, whose smallest member is
-    the colour itself. Found components are removed and the rest repeats.
+    First what hangs on single arcs is settled, however long its chains are. Then each
+    vertex is coloured with the smallest vertex that reaches it, and the vertices that
+    reach their colour back form that colour's component. Found components are removed
+    and the rest repeats. Colouring takes as many rounds as the longest way that
+    a colour goes. The first one mostly finds the one large component of a
+    social graph; later ones wait until single arcs settle nothing more.
     """
     arcs = _cut(directed_pairs(kept))
     active = _cut(names.select(F.col("from_user").alias("v")).distinct())
-    found = None
-    while active.limit(1).count() > 0:
-        trivial, live = _trim(active, arcs)
-        trivial = trivial.select("v", F.col("v").alias("component"))
-        live = _cut(live)
-        arcs = _cut(_restrict(arcs, live))
-        if live.limit(1).count() == 0:
-            found = _cut(trivial if found is None else found.unionAll(trivial))
-            break
-        colours = _forward_colours(live, arcs)
-        members = _cut(_backward_reach(colours, arcs).select("v", F.col("colour").alias("component")))
-        done = trivial.unionAll(members)
-        found = _cut(done if found is None else found.unionAll(done))
-        # The next round restricts the arcs to its own live vertices, a subset of these.
-        active = _cut(live.join(members, "v", "left_anti"))
-    labelled = found.select(F.col("v").alias("from_user"), "component")
+    found, left, coloured = [], active.count(), False
+    while left:
+        before = left
+        for end, start in (("dst", "src"), ("src", "dst")):
+            lone = _lone(active, arcs, end, start)
+            found.append(lone)
+            active = _cut(active.join(lone, "v", "left_anti"))
+            # All that leads to these vertices, seen from this end, is settled with them.
+            arcs = _cut(arcs.join(lone.select(F.col("v").alias(start)), start, "left_anti").select("src", "dst"))
+        left = active.count()
+        if left and (left == before or not coloured):
+            members = _cut(_backward_reach(_forward_colours(active, arcs), arcs).select("v", F.col("colour").alias("component")))
+            found.append(members)
+            active = _cut(active.join(members, "v", "left_anti"))
+            for end in ("src", "dst"):
+                arcs = arcs.join(members.select(F.col("v").alias(end)), end, "left_anti").select("src", "dst")
+            arcs, left, coloured = _cut(arcs), active.count(), True
+    labelled = _cut(reduce(DataFrame.unionByName, found, active.select("v", F.col("v").alias("component")))).withColumnRenamed("v", "from_user")
     sizes = _cut(labelled.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size")))
     return labelled.join(sizes, "component").select("from_user", "component", "size")
 
@@ -219,7 +233,7 @@ def pagerank(
     method). What one more round would still change then bounds the error, which
     must be below ``tol``, as a part of the sum.
     """
-    pairs = kept.groupBy(F.col("from_user").alias("src"), F.col("to_user").alias("dst")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = _cut(kept.groupBy(F.col("from_user").alias("src"), F.col("to_user").alias("dst")).agg(F.count(F.lit(1)).alias("n")))
     out = _cut(pairs.groupBy("src").agg(F.sum("n").alias("out"), (1 + F.floor(F.count(F.lit(1)) / _HUB_TARGETS)).alias("parts")))
     share = F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int")
     steps = pairs.join(out, "src").select("src", share.alias("part"), "dst", (F.col("n") / F.col("out")).alias("w"), F.lit(None).cast("long").alias("parts"))

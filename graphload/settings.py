@@ -75,3 +75,14 @@ def materialise(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Rows written to the shared folder as a table and read again, for the state of iterative jobs.
+
+    Unlike a checkpoint the table forgets what Spark has inferred about its rows,
+    which would grow with every round of joins.
+    """
+    path = scratch_path(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
