@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from graphload.operators.edges import attach_ends
 from graphload.operators.vertices import latest_per_name
-from graphload.settings import materialise
+from graphload.schema import EDGE_COLUMNS
+from graphload.settings import stored
 
 
 def user_names(users: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def hot_senders(kept: DataFrame, share: float = 0.01) -> DataFrame:
     ``partitions`` is the fewest that hold the sender's edges if none may take
     more than that share, rounded down to whole edges but at least one.
     """
-    sent = materialise(kept.groupBy("from_user").agg(F.count(F.lit(1)).alias("out_edges")))
+    sent = stored(kept.groupBy("from_user").agg(F.count(F.lit(1)).alias("out_edges")))
     total = sent.agg(F.sum("out_edges")).first()[0] or 0
     limit = max(1, int(Fraction(str(share)) * total))
     return sent.where(F.col("out_edges") > limit).select(
@@ -127,9 +129,9 @@ def suggest_contacts(kept: DataFrame, k: int = 10) -> DataFrame:
     wide = T.DecimalType(38, 0)
     between = kept.where(F.col("from_user") != F.col("to_user")).groupBy("from_user", "to_user")
     sums = [F.sum(F.col(c).cast(wide)) for c in ("no_h2h", "no_likes", "no_cbg")]
-    close = materialise(between.agg((sums[0] + sums[1] + sums[2]).cast(wide).alias("closeness")))
+    close = stored(between.agg((sums[0] + sums[1] + sums[2]).cast(wide).alias("closeness")))
     nearest = Window.partitionBy("from_user").orderBy(F.desc("closeness"), "to_user")
-    circle = materialise(close.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).drop("rank"))
+    circle = stored(close.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).drop("rank"))
     members = circle.select(F.col("from_user").alias("user"), F.col("to_user").alias("member"))
     met = members.join(circle.withColumnRenamed("from_user", "member"), "member").where(F.col("to_user") != F.col("user"))
     support = met.groupBy("user", "to_user").agg(F.count(F.lit(1)).alias("support"), F.sum("closeness").cast(wide).alias("closeness"))
@@ -158,29 +160,16 @@ def reciprocal_pairs(kept: DataFrame) -> DataFrame:
     return counted.where((F.col("edges_ab") > 0) & (F.col("edges_ba") > 0))
 
 
-def edge_triplets(kept: DataFrame, users: DataFrame) -> DataFrame:
-    """Kept edges with os, dev_type and reg_time of the vertex each end resolves to.
+def edge_triplets(edges: DataFrame, users: DataFrame) -> DataFrame:
+    """The edges that a load keeps, with os, dev_type and reg_time of the vertex each end resolves to.
 
     The vertex a name resolves to is its latest registration, so the winner is
     taken straight from the clean users (the same row the vertex index picks),
-    without building vertex ids or keys.
+    without building vertex ids or keys. Looking up an end also tells whether it is known.
     """
-    index = materialise(latest_per_name(users).select("from_user", "os", "dev_type", "reg_time"))
-    src = index.select(
-        F.col("from_user").alias("_s"),
-        F.col("os").alias("src_os"),
-        F.col("dev_type").alias("src_dev_type"),
-        F.col("reg_time").alias("src_reg_time"),
-    )
-    dst = index.select(
-        F.col("from_user").alias("_d"),
-        F.col("os").alias("dst_os"),
-        F.col("dev_type").alias("dst_dev_type"),
-        F.col("reg_time").alias("dst_reg_time"),
-    )
-    with_src = kept.join(src, kept["from_user"] == src["_s"], "inner")
-    both = with_src.join(dst, with_src["to_user"] == dst["_d"], "inner")
-    return both.drop("_s", "_d")
+    index = stored(latest_per_name(users).select(F.col("from_user").alias("_lookup"), "os", "dev_type", "reg_time"))
+    columns = [f"{end}_{c}" for end in ("src", "dst") for c in ("os", "dev_type", "reg_time")]
+    return attach_ends(edges, index).select(*EDGE_COLUMNS, *columns)
 
 
 CUBE_DIMENSIONS = ("src_os", "src_dev_type", "dst_os", "dst_dev_type")
@@ -190,14 +179,24 @@ def interaction_cube(triplets: DataFrame) -> DataFrame:
     """Edges, distinct senders and sums of counters by all subsets of the ends' systems and device types.
 
     A dimension that a row isn't split by is NULL; the triplets' own values never are.
-    Each sender's edges are added up first. The subsets are then formed from those sums,
-    still by sender, so that senders are counted as rows and never listed.
+    Each sender's edges are added up first, by every subset of the receivers' dimensions,
+    so that senders are counted as rows and never listed. All edges of a sender leave one
+    vertex, so it has one system and device type, and the subsets of these are formed from
+    the sums over senders.
     """
     sums = {c: F.sum(F.col(c).cast("decimal(38,0)")).cast("decimal(38,0)").alias(c) for c in ("no_h2h", "no_likes", "no_cbg")}
+
+    def subsets(rows: DataFrame, os: str, dev_type: str) -> DataFrame:
+        """Each row four times: with both dimensions, either, and none."""
+        none = F.lit(None).cast("string")
+        kinds = [F.struct(o.alias(os), d.alias(dev_type)) for o in (F.col(os), none) for d in (F.col(dev_type), none)]
+        return rows.withColumn("_subset", F.explode(F.array(*kinds))).drop(os, dev_type).select("*", "_subset.*").drop("_subset")
+
     by_sender = triplets.groupBy("from_user", *CUBE_DIMENSIONS).agg(F.count(F.lit(1)).alias("edges"), *sums.values())
-    subsets = [[c for k, c in enumerate(CUBE_DIMENSIONS) if chosen >> k & 1] for chosen in range(1 << len(CUBE_DIMENSIONS))]
-    split = by_sender.groupingSets([["from_user", *s] for s in subsets], "from_user", *CUBE_DIMENSIONS).agg(F.sum("edges").alias("edges"), *sums.values())
-    return split.groupBy(*CUBE_DIMENSIONS).agg(F.sum("edges").alias("edges"), F.count(F.lit(1)).alias("senders"), *sums.values())
+    split = subsets(by_sender, "dst_os", "dst_dev_type").groupBy("from_user", *CUBE_DIMENSIONS).agg(F.sum("edges").alias("edges"), *sums.values())
+    by_ends = split.groupBy(*CUBE_DIMENSIONS).agg(F.sum("edges").alias("edges"), F.count(F.lit(1)).alias("senders"), *sums.values())
+    whole = subsets(by_ends, "src_os", "src_dev_type").groupBy(*CUBE_DIMENSIONS)
+    return whole.agg(F.sum("edges").alias("edges"), F.sum("senders").alias("senders"), *sums.values())
 
 
 def approx_distinct_endpoints(edges: DataFrame, lg_config_k: int = 14) -> DataFrame:
