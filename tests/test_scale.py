@@ -6,6 +6,7 @@ from conftest import rows
 from pyspark.sql import functions as F
 
 from graphload.operators.clean import edge_records, user_records
+from graphload.operators.algorithms import _laid_out
 from graphload.operators.degrees import edge_triplets, interaction_cube
 from graphload.operators.edges import drop_dangling_edges
 from graphload.operators.numbers import number_ends, number_names, restore_names
@@ -54,3 +55,14 @@ def test_numbers_sort_as_names_and_turn_back_into_them(raw_users, raw_edges):
     assert names == sorted(names) and len(names) == numbers.select("number").distinct().count()
     kept = restore_names(number_ends(edges, numbers), numbers, "from_user", "to_user")
     assert rows(kept) == rows(drop_dangling_edges(edges, users))
+
+
+
+def test_rounds_shuffle_only_what_they_join_to_laid_out_arcs(spark):
+    arcs = _laid_out(spark.range(100).selectExpr("id AS src", "id + 1 AS dst"), "src")
+    frontier = spark.range(5).withColumnRenamed("id", "src").hint("shuffle_hash")
+    joined = arcs.join(frontier, "src")
+    assert joined.count() == 5
+    above_cache = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert above_cache.count("Exchange") <= 1
+    arcs.unpersist()
