@@ -21,14 +21,19 @@ from graphload.schema import EDGE_COLUMNS, USER_COLUMNS
 
 
 def _both_outcomes(users: DataFrame, resolved_by_key: DataFrame) -> DataFrame:
-    """The edges' own columns, the names that key matching attaches, and both outcomes."""
+    """The edges' own columns, the names that key matching attaches, and both outcomes.
+
+    Edges are looked up among the users' names only if their resolution doesn't tell yet which ends are known.
+    """
+    known = [c for c in ("src_known", "dst_known") if c in resolved_by_key.columns]
     by_key = resolved_by_key.select(
         *EDGE_COLUMNS,
         key_outcome(resolved_by_key).alias("key_outcome"),
         F.col("src_name").alias("key_src_name"),
         F.col("dst_name").alias("key_dst_name"),
+        *known,
     )
-    flagged = flag_ends(by_key, known_names(users))
+    flagged = by_key if known else flag_ends(by_key, known_names(users))
     return flagged.select("*", name_outcome(flagged).alias("name_outcome"))
 
 

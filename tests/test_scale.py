@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from graphload.operators.clean import edge_records, user_records
 from graphload.operators.algorithms import _laid_out
 from graphload.operators.degrees import edge_triplets, interaction_cube
-from graphload.operators.edges import drop_dangling_edges
+from graphload.operators.edges import drop_dangling_edges, resolve_endpoints_by_key
 from graphload.operators.numbers import number_ends, number_names, restore_names
+from graphload.operators.reports import match_mode_diff, skip_reason_summary
+from graphload.operators.vertices import add_sentinel_vertex, vertex_index_by_key, vertex_rows
 from graphload.settings import stored
 from graphload.sources.files import exists
 
@@ -66,3 +68,13 @@ def test_rounds_shuffle_only_what_they_join_to_laid_out_arcs(spark):
     above_cache = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
     assert above_cache.count("Exchange") <= 1
     arcs.unpersist()
+
+
+
+def test_both_matchings_take_one_lookup_of_each_end(raw_users, raw_edges):
+    edges, users = edge_records(raw_edges), user_records(raw_users)
+    index = vertex_index_by_key(add_sentinel_vertex(vertex_rows(users)))
+    apart, at_once = resolve_endpoints_by_key(edges, index), resolve_endpoints_by_key(edges, index, users)
+    assert shuffles(match_mode_diff(users, at_once)) == shuffles(at_once) < shuffles(match_mode_diff(users, apart))
+    for report in (match_mode_diff, skip_reason_summary):
+        assert rows(report(users, at_once)) == rows(report(users, apart)) != []
