@@ -91,17 +91,19 @@ def hot_senders(kept: DataFrame, share: float = 0.01) -> DataFrame:
 def vertex_degrees(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """For every stored vertex its edges out and in, and how many other vertices they join it to.
 
-    Edges are first folded into ordered pairs of vertices, so a hot vertex's edges
-    are counted by partner before they meet.
+    Edges are first folded into pairs of vertices, with a count each way, so a hot vertex's
+    edges are counted by partner before they meet, and every pair meets once.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    a, b, there, back = F.col("a"), F.col("b"), F.col("there"), F.col("back")
+    pairs = edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
+        F.count_if(F.col("src") <= F.col("dst")).alias("there"), F.count_if(F.col("src") > F.col("dst")).alias("back")
+    )
     ends = F.array(
-        F.struct(F.col("src").alias("v"), F.col("dst").alias("u"), F.col("n").alias("o"), F.lit(0).cast("long").alias("i")),
-        F.struct(F.col("dst").alias("v"), F.col("src").alias("u"), F.lit(0).cast("long").alias("o"), F.col("n").alias("i")),
+        F.struct(a.alias("v"), there.alias("o"), F.when(a == b, there).otherwise(back).alias("i"), (a != b).alias("other")),
+        F.struct(F.when(a != b, b).alias("v"), back.alias("o"), there.alias("i"), F.lit(True).alias("other")),
     )
-    by_partner = pairs.select(F.explode(ends).alias("e")).select("e.*").groupBy("v", "u").agg(F.sum("o").alias("o"), F.sum("i").alias("i"))
-    counts = by_partner.groupBy(F.col("v").alias("vertex_id")).agg(
-        F.sum("o").alias("out_edges"), F.sum("i").alias("in_edges"), F.count_if(F.col("v") != F.col("u")).alias("partners")
+    counts = pairs.select(F.inline(ends)).where("v is not null").groupBy(F.col("v").alias("vertex_id")).agg(
+        F.sum("o").alias("out_edges"), F.sum("i").alias("in_edges"), F.count_if("other").alias("partners")
     )
     joined = vertices.select("vertex_id", "from_user", "reg_time").join(counts, "vertex_id", "left")
     return joined.fillna(0, ["out_edges", "in_edges", "partners"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphload.operators.clean import edge_records, user_records
 from graphload.operators.algorithms import _laid_out
-from graphload.operators.degrees import edge_triplets, interaction_cube
+from graphload.operators.degrees import edge_triplets, interaction_cube, vertex_degrees
 from graphload.operators.edges import drop_dangling_edges, resolve_endpoints_by_key
 from graphload.operators.numbers import number_ends, number_names, restore_names
 from graphload.operators.reports import match_mode_diff, skip_reason_summary
@@ -59,6 +59,22 @@ def test_numbers_sort_as_names_and_turn_back_into_them(raw_users, raw_edges):
     assert rows(kept) == rows(drop_dangling_edges(edges, users))
 
 
+def test_both_matchings_take_one_lookup_of_each_end(raw_users, raw_edges):
+    edges, users = edge_records(raw_edges), user_records(raw_users)
+    index = vertex_index_by_key(add_sentinel_vertex(vertex_rows(users)))
+    apart, at_once = resolve_endpoints_by_key(edges, index), resolve_endpoints_by_key(edges, index, users)
+    assert shuffles(match_mode_diff(users, at_once)) == shuffles(at_once) < shuffles(match_mode_diff(users, apart))
+    for report in (match_mode_diff, skip_reason_summary):
+        assert rows(report(users, at_once)) == rows(report(users, apart)) != []
+
+
+def test_pairs_of_vertices_are_shuffled_once_for_their_degrees(spark):
+    vertices = spark.createDataFrame([("a", "a", 1), ("b", "b", 2), ("c", "c", 3)], "vertex_id string, from_user string, reg_time long")
+    edges = spark.createDataFrame([("a", "b"), ("a", "b"), ("b", "a"), ("b", "b")], "src string, dst string")
+    degrees = vertex_degrees(vertices, edges)
+    assert shuffles(degrees) == 3
+    assert rows(degrees.drop("from_user", "reg_time")) == [("a", 2, 1, 1), ("b", 2, 3, 1), ("c", 0, 0, 0)]
+
 
 def test_rounds_shuffle_only_what_they_join_to_laid_out_arcs(spark):
     arcs = _laid_out(spark.range(100).selectExpr("id AS src", "id + 1 AS dst"), "src")
@@ -68,13 +84,3 @@ def test_rounds_shuffle_only_what_they_join_to_laid_out_arcs(spark):
     above_cache = joined._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
     assert above_cache.count("Exchange") <= 1
     arcs.unpersist()
-
-
-
-def test_both_matchings_take_one_lookup_of_each_end(raw_users, raw_edges):
-    edges, users = edge_records(raw_edges), user_records(raw_users)
-    index = vertex_index_by_key(add_sentinel_vertex(vertex_rows(users)))
-    apart, at_once = resolve_endpoints_by_key(edges, index), resolve_endpoints_by_key(edges, index, users)
-    assert shuffles(match_mode_diff(users, at_once)) == shuffles(at_once) < shuffles(match_mode_diff(users, apart))
-    for report in (match_mode_diff, skip_reason_summary):
-        assert rows(report(users, at_once)) == rows(report(users, apart)) != []
