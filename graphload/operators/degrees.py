@@ -120,13 +120,14 @@ def collapse_parallel_edges(kept: DataFrame) -> DataFrame:
     )
 
 
-def suggest_contacts(kept: DataFrame, k: int = 10) -> DataFrame:
+def suggest_contacts(kept: DataFrame, k: int = 10, hub_contacts: int = 100_000) -> DataFrame:
     """For each user up to ``k`` people to write to: closest contacts of their closest contacts.
 
     Closeness is the sum of all counters of a user's edges to another. A user's
     circle are the ``k`` closest; whoever is in the circles of most of its members
     comes first, then by those members' closeness, then by name. Circles are small,
-    so the work grows with the users and not with a popular user's edges.
+    so the work grows with the users and not with a popular user's edges. Users with more
+    than ``hub_contacts`` contacts are hubs; this changes how the work is spread, not the result.
     """
     wide = T.DecimalType(38, 0)
     between = kept.where(F.col("from_user") != F.col("to_user")).groupBy("from_user", "to_user")
@@ -135,11 +136,22 @@ def suggest_contacts(kept: DataFrame, k: int = 10) -> DataFrame:
     nearest = Window.partitionBy("from_user").orderBy(F.desc("closeness"), "to_user")
     circle = stored(close.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).drop("rank"))
     members = circle.select(F.col("from_user").alias("user"), F.col("to_user").alias("member"))
-    met = members.join(circle.withColumnRenamed("from_user", "member"), "member").where(F.col("to_user") != F.col("user"))
-    support = met.groupBy("user", "to_user").agg(F.count(F.lit(1)).alias("support"), F.sum("closeness").cast(wide).alias("closeness"))
+    theirs = circle.withColumnRenamed("from_user", "member")
+    met = members.join(theirs, "member").where(F.col("to_user") != F.col("user"))
     known = close.select(F.col("from_user").alias("user"), "to_user")
+    # Only few of a hub's many contacts can come up for it, so just those are sent to where its suggestions are ranked.
+    hubs = F.broadcast(stored(known.groupBy("user").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hub_contacts).select("user")))
+    asked = F.broadcast(stored(theirs.join(F.broadcast(members.join(hubs, "user")), "member").select("user", "to_user").distinct()))
+    known = known.join(hubs, "user", "left_anti").unionByName(known.join(asked, ["user", "to_user"]))
+    # Laid out by user once, they are counted, compared with what the user knows, and ranked without another shuffle.
+    candidates = met.select("user", "to_user", "closeness", F.lit(False).alias("known")).unionByName(
+        known.select("user", "to_user", F.lit(None).cast(wide).alias("closeness"), F.lit(True).alias("known"))
+    )
+    support = candidates.repartition("user").groupBy("user", "to_user").agg(
+        F.count(F.lit(1)).alias("support"), F.sum("closeness").cast(wide).alias("closeness"), F.max("known").alias("known")
+    )
     best = Window.partitionBy("user").orderBy(F.desc("support"), F.desc("closeness"), "to_user")
-    ranked = support.join(known, ["user", "to_user"], "left_anti").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = support.where(~F.col("known")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select(F.col("user").alias("from_user"), "rank", F.col("to_user").alias("suggested"), "support", "closeness")
 
 

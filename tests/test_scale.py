@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from graphload.operators.clean import edge_records, user_records
 from graphload.operators.algorithms import _laid_out
-from graphload.operators.degrees import edge_triplets, interaction_cube, vertex_degrees
+from graphload.operators.degrees import edge_triplets, interaction_cube, suggest_contacts, vertex_degrees
 from graphload.operators.edges import drop_dangling_edges, resolve_endpoints_by_key
 from graphload.operators.numbers import number_ends, number_names, restore_names
 from graphload.operators.reports import match_mode_diff, skip_reason_summary
@@ -76,6 +76,14 @@ def test_pairs_of_vertices_are_shuffled_once_for_their_degrees(spark):
     assert rows(degrees.drop("from_user", "reg_time")) == [("a", 2, 1, 1), ("b", 2, 3, 1), ("c", 0, 0, 0)]
 
 
+def test_suggestions_are_counted_and_ranked_after_one_shuffle(raw_users, raw_edges):
+    kept = stored(drop_dangling_edges(edge_records(raw_edges), user_records(raw_users)))
+    suggested, with_hubs = suggest_contacts(kept, 3), suggest_contacts(kept, 3, hub_contacts=1)
+    plan = suggested._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user") == 1
+    assert rows(suggested) == rows(with_hubs)
+
+
 def test_rounds_shuffle_only_what_they_join_to_laid_out_arcs(spark):
     arcs = _laid_out(spark.range(100).selectExpr("id AS src", "id + 1 AS dst"), "src")
     frontier = spark.range(5).withColumnRenamed("id", "src").hint("shuffle_hash")
