@@ -1,7 +1,7 @@
 from hypothesis import given, settings, strategies as st
 import pandas as pd
 
-from graphload.functions.keys import SENTINEL_KEY, name_key, name_key_py, name_keys
+from graphload.functions.keys import SENTINEL_KEY, long_id, name_key, name_key_py, name_keys, short_id
 
 # Published values of the 64-bit name hash.
 VECTORS = {
@@ -53,3 +53,13 @@ def test_long_names_fold_whole_text():
     long_name = "x" * 700 + "\U0001F600" * 3
     assert name_keys(pd.Series([long_name]))[0] == name_key_py(long_name)
     assert name_key_py(long_name) != name_key_py(long_name[:-1])
+
+
+def test_short_ids_turn_back_into_ids(spark):
+    digest = "00ff" * 8
+    ids = [f"{digest}:1", f"{digest}:12@b2", digest, digest.upper() + ":1", digest[:10], "Åsa:1", "", None]
+    table = spark.createDataFrame([(i,) for i in ids], "id string").select("id", short_id("id").alias("short"))
+    found = table.select("id", "short", long_id("short").alias("back")).collect()
+    assert [r["back"] for r in found] == ids
+    assert len(found[0]["short"]) == 19
+    assert len({bytes(r["short"]) for r in found if r["short"] is not None}) == len(ids) - 1

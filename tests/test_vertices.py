@@ -128,3 +128,10 @@ def test_seq_of_a_hot_key_spread_over_partitions(spark):
         seen.setdefault((r["vertex_key"], item), []).append(r["seq"])
     assert {k: sorted(v) for k, v in seen.items()} == expected
     assert len({r["vertex_id"] for r in got}) == len(got) == 404
+
+
+def test_only_large_groups_of_copies_are_spread(spark):
+    rows = spark.range(0, 100, 1, 4).select("id", F.spark_partition_id().alias("place"), F.lit(2).cast("long").alias("copies"))
+    found = V.expand_copies(rows)
+    assert found.count() == 200
+    assert found.where(F.spark_partition_id() != F.col("place")).count() == 0
