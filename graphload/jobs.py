write_edges: cluster edges by the join that looks up their senders

Symptom: Edges were shuffled three times: to look up each end, then whole, with long vertex ids, to lie by sender. Sampling for the last shuffle also ran the second lookup twice.
Evidence: Over 459,000 interactions the query shuffled 91 MB; over 4.6 million it was stopped for its disk after 741 MB.
Fix: Senders are looked up last, by a merge join, which leaves edges dealt and sorted by sender. An edge is dropped at the first end that is unknown, and a hot sender's edges are split over several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1157 -> 959 s, shuffle 9.73 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.62 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 236 MB; at 6 GB of input CPU 5607 -> 4036 s, shuffle 59.94 -> 34.13 GB, spill 0.00 -> 0.00 GB, read 15.43 -> 15.75 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1209 -> 950 s, shuffle 9.13 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.56 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 302 -> 236 MB.

@@ -226,8 +226,10 @@ def write_edges(spark: SparkSession, tables_dir: str, target: str | None = None)
     """Overwrite the edge table with a load's kept edges (clustered by sender) and read it back."""
     target = target or job_target(spark, "write_edges", tables_dir)
     vertices = sinks.write_vertices(graph_vertices(spark, tables_dir), target, "overwrite")
-    resolved = load_plan.resolve_for_load(clean_edges(spark, tables_dir), vertices)
-    return sinks.write_edges(resolved.where(F.col("outcome") == "kept"), target, "overwrite", cluster=True)
+    resolved = load_plan.resolve_for_load(clean_edges(spark, tables_dir), vertices, by_sender=True)
+    # A kept edge has both vertices. Asking for them lets Spark drop an edge at the first end that is unknown.
+    kept = resolved.where("outcome = 'kept' and src is not null and dst is not null")
+    return sinks.write_edges(kept, target, "overwrite", cluster=True, by_sender=True)
 
 
 # Reports -------------------------------------------------------------------------------------------

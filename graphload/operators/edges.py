@@ -44,13 +44,16 @@ def skip_reason(src_reserved: Column, dst_reserved: Column, src_known: Column, d
     )
 
 
-def lookup_end(edges: DataFrame, table: DataFrame, on: str, prefix: str) -> DataFrame:
-    """Left-join one end of every edge to a lookup table keyed by ``_lookup``; adds prefixed columns."""
+def lookup_end(edges: DataFrame, table: DataFrame, on: str, prefix: str, join: str = "shuffle_hash") -> DataFrame:
+    """Left-join one end of every edge to a lookup table keyed by ``_lookup``; adds prefixed columns.
+
+    With ``join="merge"`` the edges come out sorted by that end.
+    """
     renamed = table.select(
         F.col("_lookup").alias(f"_{prefix}_lookup"),
         *[F.col(c).alias(f"{prefix}_{c}") for c in table.columns if c != "_lookup"],
     )
-    return edges.join(renamed.hint("shuffle_hash"), edges[on] == renamed[f"_{prefix}_lookup"], "left").drop(f"_{prefix}_lookup")
+    return edges.join(renamed.hint(join), edges[on] == renamed[f"_{prefix}_lookup"], "left").drop(f"_{prefix}_lookup")
 
 
 def known_names(users: DataFrame) -> DataFrame:

@@ -79,16 +79,26 @@ def name_lookup(vertices: DataFrame) -> DataFrame:
 
 
 def resolve_for_load(
-    edges: DataFrame, vertices: DataFrame, match: str = NAME, lookup: DataFrame | None = None, keep: Sequence[str] = ()
+    edges: DataFrame,
+    vertices: DataFrame,
+    match: str = NAME,
+    lookup: DataFrame | None = None,
+    keep: Sequence[str] = (),
+    by_sender: bool = False,
 ) -> DataFrame:
     """Clean edges with src, dst (NULL when unresolved) and outcome ('kept' or a skip reason).
 
     ``lookup`` is a name_lookup made earlier, for callers that resolve many
     batches by name; ``keep`` names more columns of theirs to carry along.
+    ``by_sender`` looks senders up last, with a merge join, so that edges matched by
+    name come out dealt and sorted by sender, as a clustered write wants them.
     """
     if match == NAME:
         index = (lookup or name_lookup(vertices)).select("_lookup", short_id("vertex_id").alias("id"))
-        resolved = lookup_end(lookup_end(edges, index, "from_user", "src"), index, "to_user", "dst")
+        if by_sender:
+            resolved = lookup_end(lookup_end(edges, index, "to_user", "dst"), index, "from_user", "src", "merge")
+        else:
+            resolved = lookup_end(lookup_end(edges, index, "from_user", "src"), index, "to_user", "dst")
         src_hit = F.col("src_id").isNotNull()
         dst_hit = F.col("dst_id").isNotNull()
         reason = skip_reason(

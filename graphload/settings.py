@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -73,18 +73,34 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @contextmanager
-def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
-    """What the writes in this block shuffle is deleted as each of them ends."""
-    conf = spark.conf
-    before = conf.get(_SHUFFLE_CLEANUP, None)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+def _configured(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """The session has these settings inside the block, and its own again afterwards."""
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            conf.unset(_SHUFFLE_CLEANUP)
-        else:
-            conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffles_deleted(spark: SparkSession) -> AbstractContextManager[None]:
+    """What the writes in this block shuffle is deleted as each of them ends."""
+    return _configured(spark, {_SHUFFLE_CLEANUP: "true"})
+
+
+def hot_keys_split(spark: SparkSession) -> AbstractContextManager[None]:
+    """Joins in this block split what exceeds the usual task by a quarter, not only what is five times as large.
+
+    For joins whose rows are sorted, so that a hot key takes no more memory than others.
+    """
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    skew = "spark.sql.adaptive.skewJoin.skewedPartition"
+    return _configured(spark, {f"{skew}Factor": "1.25", f"{skew}ThresholdInBytes": size})
 
 
 def write_once(df: DataFrame, path: str) -> None:

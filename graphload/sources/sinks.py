@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphload.operators.layout import cluster_for_write
-from graphload.settings import write_once
+from graphload.settings import hot_keys_split, write_once
 from graphload.sources.files import exists, names_in, write_text
 from graphload.schema import (
     EDGE_LABEL,
@@ -121,13 +121,19 @@ def edge_table_rows(edges: DataFrame) -> DataFrame:
     return edges.withColumn("label", F.lit(EDGE_LABEL)).select(*EDGE_TABLE_COLUMNS)
 
 
-def write_edges(edges: DataFrame, target: str, mode: str = "overwrite", cluster: bool = False) -> DataFrame:
+def write_edges(
+    edges: DataFrame, target: str, mode: str = "overwrite", cluster: bool = False, by_sender: bool = False
+) -> DataFrame:
     """Store kept edges in graph_edge and return what the table then holds.
 
-    With ``cluster`` each sender's edges are contiguous within a file.
+    With ``cluster`` each sender's edges are contiguous within a file. ``by_sender``
+    tells that a join on the sender has dealt them, so they need no shuffle for that.
     """
     rows = edge_table_rows(edges)
-    return _write_graph_table(cluster_for_write(rows) if cluster else rows, target, EDGE_TABLE, mode)
+    if not (cluster and by_sender):
+        return _write_graph_table(cluster_for_write(rows) if cluster else rows, target, EDGE_TABLE, mode)
+    with hot_keys_split(edges.sparkSession):
+        return _write_graph_table(cluster_for_write(rows, by_sender), target, EDGE_TABLE, mode)
 
 
 def write_skipped(skipped: DataFrame, target: str, mode: str = "overwrite") -> DataFrame:
