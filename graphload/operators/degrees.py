@@ -140,9 +140,9 @@ def suggest_contacts(kept: DataFrame, k: int = 10, hub_contacts: int = 100_000)
     met = members.join(theirs, "member").where(F.col("to_user") != F.col("user"))
     known = close.select(F.col("from_user").alias("user"), "to_user")
     # Only few of a hub's many contacts can come up for it, so just those are sent to where its suggestions are ranked.
-    hubs = F.broadcast(stored(known.groupBy("user").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hub_contacts).select("user")))
-    asked = F.broadcast(stored(theirs.join(F.broadcast(members.join(hubs, "user")), "member").select("user", "to_user").distinct()))
-    known = known.join(hubs, "user", "left_anti").unionByName(known.join(asked, ["user", "to_user"]))
+    hubs = F.broadcast(stored(known.groupBy("user").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > hub_contacts).select("user", F.lit(True).alias("hub"))))
+    asked = F.broadcast(stored(theirs.join(F.broadcast(members.join(hubs, "user")), "member").select("user", "to_user", F.lit(True).alias("asked")).distinct()))
+    known = known.join(hubs, "user", "left").join(asked, ["user", "to_user"], "left").where("hub is null or asked")
     # Laid out by user once, they are counted, compared with what the user knows, and ranked without another shuffle.
     candidates = met.select("user", "to_user", "closeness", F.lit(False).alias("known")).unionByName(
         known.select("user", "to_user", F.lit(None).cast(wide).alias("closeness"), F.lit(True).alias("known"))

@@ -84,6 +84,17 @@ def test_suggestions_are_counted_and_ranked_after_one_shuffle(raw_users, raw_edg
     assert rows(suggested) == rows(with_hubs)
 
 
+def test_suggestions_read_contacts_once_whether_or_not_there_are_hubs(spark):
+    # Made up: bob and carl know several people, some of whom their contacts are close to.
+    pairs = ["bob carl", "bob dan", "bob eve", "carl dan", "carl fay", "carl bob", "dan eve", "dan fay", "dan gil", "eve gil", "fay bob", "gil gil", " bob", "bob "]
+    kept = spark.createDataFrame([(*p.split(" "), n, 1, 0) for n, p in enumerate(pairs * 2)], "from_user string, to_user string, no_h2h long, no_likes long, no_cbg long")
+    with_hubs = suggest_contacts(kept, 3, hub_contacts=1)
+    plan = with_hubs._jdf.queryExecution().executedPlan().toString()
+    # Both sides that meet, what users know, the hubs, and what could be suggested to these.
+    assert plan.count("FileScan parquet") == 5
+    assert rows(with_hubs) == rows(suggest_contacts(kept, 3)) != []
+
+
 def test_rounds_shuffle_only_what_they_join_to_laid_out_arcs(spark):
     arcs = _laid_out(spark.range(100).selectExpr("id AS src", "id + 1 AS dst"), "src")
     frontier = spark.range(5).withColumnRenamed("id", "src").hint("shuffle_hash")
